@@ -1,13 +1,14 @@
 """Image-table operators over slice tables (one row per axial slice, pixels
 as a flat row-major array of ``height * width`` values).
 
-Per-pixel arithmetic, window statistics, morphology, crops and resampling
+Per-pixel arithmetic, window statistics, crops and resampling
 are array higher-order functions evaluated on the JVM, one slice per row, so
 slices never leave their partition. Statistics that need sorted values (the
 two-means threshold) and region statistics are relational: pixels are
 exploded per slice and grouped, which keeps every group bounded by one
-image. Only connected-component labelling, an inherently sequential
-union-find, runs as a small Arrow-batched Python helper per slice.
+image. Square erosion and dilation (vectorised neighbourhood kernels) and
+connected-component labelling (an inherently sequential union-find) run
+per slice with NumPy in Arrow-batched ``mapInPandas`` steps.
 """
 
 from __future__ import annotations
@@ -21,6 +22,16 @@ def _c(x: str | Column) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def let(values: dict[str, Column], body) -> Column:
+    """Evaluate ``values`` once per row and pass them to ``body`` as fields of
+    a struct. The optimizer inlines plain column references into lambdas, so
+    an array statistic referenced inside ``transform`` would otherwise be
+    recomputed for every element; binding it through a one-element array
+    keeps per-row work linear in the slice size."""
+    bound = F.struct(*[v.alias(k) for k, v in values.items()])
+    return F.element_at(F.transform(F.array(bound), body), 1)
+
+
 def array_sum(a: Column) -> Column:
     return F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v.cast("double"))
 
@@ -30,8 +41,12 @@ def array_mean(a: Column) -> Column:
 
 
 def array_pop_std(a: Column, mean: Column) -> Column:
-    ss = F.aggregate(a, F.lit(0.0), lambda acc, v: acc + (v.cast("double") - mean) * (v.cast("double") - mean))
-    return F.sqrt(ss / F.size(a))
+    def body(s):
+        m = s["m"]
+        ss = F.aggregate(s["a"], F.lit(0.0), lambda acc, v: acc + (v.cast("double") - m) * (v.cast("double") - m))
+        return F.sqrt(ss / F.size(s["a"]))
+
+    return let({"a": a, "m": mean}, body)
 
 
 def as_double(a: str | Column) -> Column:
@@ -40,37 +55,21 @@ def as_double(a: str | Column) -> Column:
 
 def window_values(a: Column, width: Column, lo: int, hi: int) -> Column:
     """Values of rows and columns ``lo .. hi - 1`` (a centre window)."""
-    return F.flatten(F.transform(F.sequence(F.lit(lo), F.lit(hi - 1)),
-                                 lambda y: F.slice(a, y * width + F.lit(lo + 1), F.lit(hi - lo))))
+    return let({"a": a, "w": width}, lambda s: F.flatten(F.transform(
+        F.sequence(F.lit(lo), F.lit(hi - 1)),
+        lambda y: F.slice(s["a"], y * s["w"] + F.lit(lo + 1), F.lit(hi - lo)))))
 
 
 def stretch_uint16(pixels: str | Column) -> Column:
     """rint((v - lo) / (hi - lo) * 65535) in double; a constant slice gives 0."""
     a = _c(pixels)
-    lo = F.array_min(a).cast("double")
-    hi = F.array_max(a).cast("double")
-    return F.when(hi == lo, F.transform(a, lambda v: F.lit(0))).otherwise(
-        F.transform(a, lambda v: F.rint((v.cast("double") - lo) / (hi - lo) * F.lit(65535.0)).cast("int")))
-
-
-def _shift_reduce(a: Column, width: Column, height: Column, offsets: range, axis: str, op: str) -> Column:
-    """Min or max over pixel offsets along one axis, clipped at the border."""
-    n = F.size(a)
 
-    def at(i):
-        x = i % width
-        y = (i / width).cast("int")
-        vals = []
-        for d in offsets:
-            if axis == "x":
-                ok = (x + d >= 0) & (x + d < width)
-            else:
-                ok = (y + d >= 0) & (y + d < height)
-            idx = i + F.lit(d) if axis == "x" else i + F.lit(d) * width
-            vals.append(F.when(ok, F.element_at(a, idx + 1)))
-        return F.least(*vals) if op == "min" else F.greatest(*vals)
+    def body(s):
+        lo, hi = s["lo"], s["hi"]
+        return F.when(hi == lo, F.transform(s["a"], lambda v: F.lit(0))).otherwise(
+            F.transform(s["a"], lambda v: F.rint((v.cast("double") - lo) / (hi - lo) * F.lit(65535.0)).cast("int")))
 
-    return F.transform(F.sequence(F.lit(0), n - 1), at)
+    return let({"a": a, "lo": F.array_min(a).cast("double"), "hi": F.array_max(a).cast("double")}, body)
 
 
 def square_offsets(k: int) -> range:
@@ -78,39 +77,70 @@ def square_offsets(k: int) -> range:
     return range(-(k // 2 - 1), k // 2 + 1)
 
 
-def erode(a: Column, width: Column, height: Column, k: int) -> Column:
-    offs = square_offsets(k)
-    return _shift_reduce(_shift_reduce(a, width, height, offs, "x", "min"), width, height, offs, "y", "min")
-
-
-def dilate(a: Column, width: Column, height: Column, k: int) -> Column:
-    offs = square_offsets(k)
-    return _shift_reduce(_shift_reduce(a, width, height, offs, "x", "max"), width, height, offs, "y", "max")
-
-
-def label_components(mask: str | Column, width: str | Column) -> Column:
-    """8-connected component labels of a 0/1 mask (row-major): each
-    foreground pixel gets its region id, the least ``y * width + x`` of the
-    region; background gets -1."""
-    return _label_udf()(_c(mask), _c(width))
-
-
-_LABEL_UDF = None
-
-
-def _label_udf():
-    global _LABEL_UDF
-    if _LABEL_UDF is None:
-        from pyspark.sql.functions import pandas_udf
-
-        @pandas_udf(T.ArrayType(T.IntegerType()))
-        def label(masks, widths):
-            import pandas as pd
-
-            return pd.Series([component_labels(m, int(w)) for m, w in zip(masks, widths)])
+def square_filter(img, k: int, op: str):
+    """Minimum (``op="min"``, erosion) or maximum (``"max"``, dilation) of a
+    2-D array over a k-square, separably along x then y; windows are clipped
+    at the border, so only pixels inside the image count."""
+    import numpy as np
 
-        _LABEL_UDF = label
-    return _LABEL_UDF
+    reduce = np.minimum if op == "min" else np.maximum
+    fill = np.iinfo(np.int64).max if op == "min" else np.iinfo(np.int64).min
+    out = np.asarray(img, dtype=np.int64)
+    for axis in (1, 0):
+        acc = np.full(out.shape, fill, dtype=np.int64)
+        n = out.shape[axis]
+        for d in square_offsets(k):
+            if abs(d) >= n:
+                continue
+            src = [slice(None), slice(None)]
+            dst = [slice(None), slice(None)]
+            src[axis] = slice(max(d, 0), n + min(d, 0))
+            dst[axis] = slice(max(-d, 0), n - max(d, 0))
+            acc[tuple(dst)] = reduce(acc[tuple(dst)], out[tuple(src)])
+        out = acc
+    return out
+
+
+def with_morphology(df: DataFrame, mask: str, width: str, steps: list[tuple[str, int]], out: str) -> DataFrame:
+    """Append ``out``: the 0/1 ``mask`` (row-major) after a chain of square
+    erosions (``("min", k)``) and dilations (``("max", k)``).
+
+    Neighbourhood filters over a whole image are vectorised array kernels,
+    so they run per slice with NumPy in an Arrow-batched ``mapInPandas``
+    step; each slice is one row and never leaves its partition."""
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.ByteType()))])
+
+    def run(batches):
+        import numpy as np
+
+        for pdf in batches:
+            res = []
+            for m, w in zip(pdf[mask], pdf[width]):
+                img = np.asarray(m, dtype=np.int64).reshape(-1, int(w))
+                for op, k in steps:
+                    img = square_filter(img, k, op)
+                res.append(img.reshape(-1).astype(np.int8))
+            pdf[out] = res
+            yield pdf
+
+    return df.mapInPandas(run, schema)
+
+
+def with_component_labels(df: DataFrame, mask: str, width: str, out: str = "labels") -> DataFrame:
+    """Append 8-connected component labels of the 0/1 ``mask`` column
+    (row-major, ``width`` pixels per row): each foreground pixel gets its
+    region id, the least ``y * width + x`` of the region; background gets -1.
+
+    Labelling is an inherently sequential union-find, so it runs per slice in
+    an Arrow-batched ``mapInPandas`` step; slices stay in their partition."""
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.IntegerType()))])
+
+    def run(batches):
+        for pdf in batches:
+            pdf[out] = [component_labels(m, int(w)) for m, w in zip(pdf[mask], pdf[width])]
+            yield pdf
+
+    return df.mapInPandas(run, schema)
 
 
 def component_labels(mask, width: int):
@@ -214,6 +244,11 @@ def two_means_threshold(values: DataFrame, key_cols: list[str], value_col: str)
 def bilinear_resize(a: Column, in_h: Column, in_w: Column, out_h: int, out_w: int) -> Column:
     """Bilinear resampling with source position (i + 0.5) * scale - 0.5,
     clamped at the edges."""
+    return let({"a": a, "h": in_h, "w": in_w},
+               lambda s: _bilinear_bound(s["a"], s["h"], s["w"], out_h, out_w))
+
+
+def _bilinear_bound(a: Column, in_h: Column, in_w: Column, out_h: int, out_w: int) -> Column:
     sy = in_h.cast("double") / F.lit(float(out_h))
     sx = in_w.cast("double") / F.lit(float(out_w))
 
@@ -241,4 +276,5 @@ def bilinear_resize(a: Column, in_h: Column, in_w: Column, out_h: int, out_w: in
 
 def crop(a: Column, width: Column, r0: Column, r1: Column, c0: Column, c1: Column) -> Column:
     """Rows r0 .. r1 - 1 and columns c0 .. c1 - 1, row-major."""
-    return F.flatten(F.transform(F.sequence(r0, r1 - 1), lambda y: F.slice(a, y * width + c0 + 1, c1 - c0)))
+    return let({"a": a, "w": width, "c0": c0, "c1": c1}, lambda s: F.flatten(F.transform(
+        F.sequence(r0, r1 - 1), lambda y: F.slice(s["a"], y * s["w"] + s["c0"] + 1, s["c1"] - s["c0"]))))

@@ -199,8 +199,8 @@ def dataset_standardize(spark: SparkSession, data_dir: str, training: DataFrame
                                                         "left_semi")
     per = train.select(im.as_double("pixels").alias("a")).select(
         F.size("a").alias("n"), im.array_mean(F.col("a")).alias("m"), F.col("a"))
-    per = per.select("n", "m", F.aggregate("a", F.lit(0.0), lambda acc, v: acc + (v - F.col("m")) * (v - F.col("m")))
-                     .alias("m2"))
+    per = per.select("n", "m", im.let({"a": F.col("a"), "m": F.col("m")}, lambda s: F.aggregate(
+        s["a"], F.lit(0.0), lambda acc, v: acc + (v - s["m"]) * (v - s["m"]))).alias("m2"))
     tot = per.agg(F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mean")).first()
     mean = tot["mean"]
     m2 = per.agg(F.sum(F.col("m2") + F.col("n") * (F.col("m") - F.lit(mean)) * (F.col("m") - F.lit(mean)))).first()[0]
@@ -217,12 +217,14 @@ def _standardized_slices(slices: DataFrame, lo: int, hi: int) -> DataFrame:
     a = slices.select("series_id", "z", "height", "width", im.as_double("pixels").alias("a"))
     a = a.withColumn("slice_mean", im.array_mean(F.col("a")))
     a = a.withColumn("slice_std", im.array_pop_std(F.col("a"), F.col("slice_mean")))
-    a = a.withColumn("s", F.when(F.col("slice_std") > 0, F.transform(
-        "a", lambda v: (v - F.col("slice_mean")) / F.col("slice_std"))))
+    a = a.withColumn("s", F.when(F.col("slice_std") > 0, im.let(
+        {"a": F.col("a"), "m": F.col("slice_mean"), "sd": F.col("slice_std")},
+        lambda b: F.transform(b["a"], lambda v: (v - b["m"]) / b["sd"]))))
     a = a.withColumn("window_mean", im.array_mean(im.window_values(F.col("s"), F.col("width"), lo, hi)))
     a = a.withColumn("smax", F.array_max("s")).withColumn("smin", F.array_min("s"))
-    a = a.withColumn("s2", F.transform("s", lambda v: F.when((v == F.col("smax")) | (v == F.col("smin")),
-                                                             F.col("window_mean")).otherwise(v)))
+    a = a.withColumn("s2", im.let(
+        {"s": F.col("s"), "hi": F.col("smax"), "lo": F.col("smin"), "wm": F.col("window_mean")},
+        lambda b: F.transform(b["s"], lambda v: F.when((v == b["hi"]) | (v == b["lo"]), b["wm"]).otherwise(v))))
     return a.drop("a", "s")
 
 
@@ -251,10 +253,8 @@ def lung_masks(slices: DataFrame, lo: int = 100, hi: int = 400, erosion: int = 4
     fg = thr.select("series_id", "z", "height", "width", F.when(
         F.col("threshold").isNotNull(), F.transform("s2", lambda v: (v < F.col("threshold")).cast("int"))
     ).otherwise(F.transform("s2", lambda v: F.lit(0))).alias("fg"))
-    h, w = F.col("height"), F.col("width")
-    morph = fg.select("series_id", "z", "height", "width",
-                      im.dilate(im.erode(F.col("fg"), w, h, erosion), w, h, dilation).alias("m"))
-    labelled = morph.select("series_id", "z", "height", "width", im.label_components("m", "width").alias("labels"))
+    morph = im.with_morphology(fg, "fg", "width", [("min", erosion), ("max", dilation)], "m").drop("fg")
+    labelled = im.with_component_labels(morph, "m", "width").drop("m")
     labelled = labelled.persist()
     regions = im.region_table(labelled, ["series_id", "z"], "labels", "width")
     good = regions.filter(
@@ -265,8 +265,7 @@ def lung_masks(slices: DataFrame, lo: int = 100, hi: int = 400, erosion: int = 4
         "series_id", "z", "height", "width",
         F.transform("labels", lambda v: F.when(F.coalesce(F.array_contains(F.col("keep"), v), F.lit(False)),
                                                F.lit(1)).otherwise(F.lit(0))).alias("u"))
-    final = united.select("series_id", "z", "height", "width",
-                          F.transform(im.dilate(F.col("u"), w, h, dilation), lambda v: v.cast("tinyint")).alias("mask"))
+    final = im.with_morphology(united, "u", "width", [("max", dilation)], "mask").drop("u")
     return final.withColumn("lung_pixels", F.aggregate("mask", F.lit(0), lambda acc, v: acc + v.cast("int")))
 
 
@@ -280,7 +279,8 @@ def lung_mask(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def crop_boxes(masks: DataFrame, min_side: int = 5) -> DataFrame:
     """Box around each mask, squared by extending the shorter side (down or
     right); empty masks and boxes under ``min_side`` are dropped."""
-    idx = F.filter(F.sequence(F.lit(0), F.size("mask") - 1), lambda i: F.element_at("mask", i + 1) == 1)
+    idx = im.let({"m": F.col("mask")}, lambda b: F.filter(
+        F.sequence(F.lit(0), F.size(b["m"]) - 1), lambda i: F.element_at(b["m"], i + 1) == 1))
     b = masks.select("series_id", "z", "height", "width", idx.alias("idx")).filter(F.size("idx") > 0)
     b = b.select("series_id", "z", "height", "width",
                  F.array_min(F.transform("idx", lambda i: (i / F.col("width")).cast("int"))).alias("min_row"),
@@ -314,8 +314,9 @@ def masked_normalized(slices: DataFrame, masks: DataFrame, fill_factor: float =
     j = j.withColumn("mu", im.array_mean(F.col("inside")))
     j = j.withColumn("sd", im.array_pop_std(F.col("inside"), F.col("mu"))).filter(F.col("sd") > 0)
     j = j.withColumn("lo", F.array_min("img"))
-    fill = F.col("mu") - F.lit(fill_factor) * F.col("sd")
-    out = F.transform("img", lambda v: (F.when(v == F.col("lo"), fill).otherwise(v) - F.col("mu")) / F.col("sd"))
+    out = im.let({"img": F.col("img"), "lo": F.col("lo"), "mu": F.col("mu"), "sd": F.col("sd")}, lambda b: F.transform(
+        b["img"], lambda v: (F.when(v == b["lo"], b["mu"] - F.lit(fill_factor) * b["sd"]).otherwise(v) - b["mu"])
+        / b["sd"]))
     return j.select("series_id", "z", out.alias("pixels"), "mu", "sd")
 
 
@@ -333,10 +334,12 @@ def range_normalized(normed: DataFrame, boxes: DataFrame, slices: DataFrame) ->
     c1 = F.least(F.col("max_col"), F.col("width"))
     j = j.withColumn("crop", im.crop(F.col("pixels"), F.col("width"), F.col("min_row"), r1, F.col("min_col"), c1))
     j = j.withColumn("cm", im.array_mean(F.col("crop")))
-    j = j.withColumn("c", F.transform("crop", lambda v: v - F.col("cm")))
+    j = j.withColumn("c", im.let({"a": F.col("crop"), "cm": F.col("cm")},
+                                 lambda b: F.transform(b["a"], lambda v: v - b["cm"])))
     j = j.withColumn("rng", F.array_max("c") - F.array_min("c")).filter(F.col("rng") > 0)
     return j.select("series_id", "z", "crop_height", "crop_width",
-                    F.transform("c", lambda v: v / F.col("rng")).alias("pixels"))
+                    im.let({"c": F.col("c"), "r": F.col("rng")},
+                           lambda b: F.transform(b["c"], lambda v: v / b["r"])).alias("pixels"))
 
 
 def range_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,11 +400,13 @@ def candidate_region_table(scores: DataFrame, max_share: float = 0.10, polarity:
     _python_ready(spark)
     a = scores.select("series_id", "z", "height", "width", "probs",
                       im.array_mean(F.col("probs")).alias("mu"))
+    bound = {"p": F.col("probs"), "mu": F.col("mu")}
     if polarity == "above":
-        fg = F.transform("probs", lambda v: (v.cast("double") > F.col("mu")).cast("int"))
+        fg = im.let(bound, lambda b: F.transform(b["p"], lambda v: (v.cast("double") > b["mu"]).cast("int")))
     else:
-        fg = F.transform("probs", lambda v: (v.cast("double") <= F.col("mu")).cast("int"))
-    lab = a.select("series_id", "z", "height", "width", im.label_components(fg, F.col("width")).alias("labels"))
+        fg = im.let(bound, lambda b: F.transform(b["p"], lambda v: (v.cast("double") <= b["mu"]).cast("int")))
+    lab = im.with_component_labels(a.select("series_id", "z", "height", "width", fg.alias("fg")), "fg", "width")
+    lab = lab.drop("fg")
     regions = im.region_table(lab, ["series_id", "z"], "labels", "width").join(
         lab.select("series_id", "z", "height", "width"), ["series_id", "z"])
     return regions.filter(F.col("area") <= F.lit(max_share) * F.col("height") * F.col("width")).drop(
