@@ -73,8 +73,9 @@ def stretch_uint16(pixels: str | Column) -> Column:
 
 
 def square_offsets(k: int) -> range:
-    """A k-square covers offsets -(k/2 - 1) .. k/2 on each axis."""
-    return range(-(k // 2 - 1), k // 2 + 1)
+    """A k-square covers offsets -((k - 1) // 2) .. k // 2 on each axis; an
+    even k puts its extra offset on the positive side."""
+    return range(-((k - 1) // 2), k // 2 + 1)
 
 
 def square_filter(img, k: int, op: str):
