@@ -453,3 +453,65 @@ def patient_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
         files.write_parquet(out, os.path.join(out_dir, "patient_features"))
         files.write_parquet(missing, os.path.join(out_dir, "patients_without_label"))
     return out
+
+
+PATIENT_FEATURES = ["mean_area", "max_area", "mean_eccentricity", "mean_diameter", "std_diameter", "centroid_row",
+                    "centroid_col", "region_count", "regions_per_slice", "slice_count"]
+
+
+def _fold_predictions(rows: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Out-of-fold positive-class probabilities from a random forest (100
+    trees) and boosted trees (100 of depth 3, rate 0.1); a fitting part with a
+    single class predicts that class with certainty."""
+    from ridgeline.operators import trees
+
+    label_counts = {(r["fold"], r["cancer"]): r["n"] for r in
+                    rows.groupBy("fold", "cancer").agg(F.count(F.lit(1)).alias("n")).collect()}
+    present = sorted({f for f, _ in label_counts})
+    out = None
+    for f in present:
+        fit = rows.filter(F.col("fold") != f)
+        held = rows.filter(F.col("fold") == f)
+        fit_classes = sorted({c for (g, c), n in label_counts.items() if g != f and n > 0})
+        for name in ("forest", "boosted"):
+            if not fit_classes:
+                continue
+            if len(fit_classes) == 1:
+                scored = held.withColumn("probability", F.lit(float(fit_classes[0])))
+            elif name == "forest":
+                model = trees.fit_forest(fit, PATIENT_FEATURES, "cancer", "patient_id", num_trees=100, seed=seed)
+                scored = trees.positive_probability(model, held, PATIENT_FEATURES)
+            else:
+                model = trees.fit_boosted(fit, PATIENT_FEATURES, "cancer", "patient_id", seed=seed)
+                scored = trees.positive_probability(model, held, PATIENT_FEATURES)
+            part = scored.select("patient_id", "cancer", F.lit(name).alias("model"), "probability")
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def patient_classify(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
+    """Out-of-fold cancer predictions per patient from region features, with
+    forest and boosted trees against all-positive and all-negative baselines:
+    precision, recall, F1 and support per class and support-weighted, log
+    loss of the hard labels and, for the learned models, of the
+    probabilities (both clipped to [1e-15, 1 - 1e-15])."""
+    from ridgeline.operators.metrics import classification_report, log_loss
+
+    feats, _ = patient_features(spark, data_dir)
+    rows = feats.fillna(0, subset=PATIENT_FEATURES).select(
+        "patient_id", F.col("cancer").cast("int").alias("cancer"),
+        *[F.col(c).cast("double").alias(c) for c in PATIENT_FEATURES])
+    rows = splits.stratified_folds(rows, "patient_id", "cancer", folds).persist()
+    learned = _fold_predictions(rows, folds, seed).withColumn("pred", (F.col("probability") > 0.5).cast("int"))
+    base = rows.select("patient_id", "cancer")
+    baselines = base.select("patient_id", "cancer", F.lit("all_positive").alias("model"),
+                            F.lit(None).cast("double").alias("probability"), F.lit(1).alias("pred")).unionByName(
+        base.select("patient_id", "cancer", F.lit("all_negative").alias("model"),
+                    F.lit(None).cast("double").alias("probability"), F.lit(0).alias("pred")))
+    preds = learned.unionByName(baselines)
+    report = classification_report(preds, "cancer", "pred", ["model"])
+    losses = preds.groupBy("model").agg(
+        log_loss("cancer", F.col("pred").cast("double")).alias("log_loss"),
+        F.when(F.count("probability") > 0, log_loss("cancer", "probability")).alias("prob_log_loss"))
+    return report.join(losses, ["model"]).select(
+        "model", "label_class", "precision_score", "recall", "f1", "support", "log_loss", "prob_log_loss")
