@@ -41,18 +41,25 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_members(train: DataFrame, size: int, seed: int = 42) -> tuple[list, dict]:
     """Fit one calibrated Gaussian NB member per chunk of ``size`` rows.
 
-    ``train`` holds distinct rows with imputed features. Each chunk is split
+    ``train`` holds distinct rows with imputed features. Returns (member
+    rows, member arrays); see ``fit_chunk_members``."""
+    members, prow = fit_chunk_members(splits.chunk_assign(train, "row_id", size), seed)
+    return members, naive_bayes.member_arrays(prow, len(FEATURES))
+
+
+def fit_chunk_members(chunked: DataFrame, seed: int = 42) -> tuple[list, list]:
+    """Members for rows that already carry ``chunk_id``. Each chunk is split
     68/17/15 (train / calibrate / test); the member is fitted on its train
-    part, its sigmoid map on its calibrate part, and its test log loss is
-    recorded. Returns (member rows, member arrays)."""
-    chunked = splits.chunk_assign(train, "row_id", size)
+    part, its sigmoid map on its calibrate part (kept raw and flagged when
+    the map cannot be fitted), and its test log loss is recorded. Returns
+    (member dicts, Gaussian parameter rows), both in chunk order."""
     parted = persist(splits.three_way_split(chunked, "row_id", seed))
     params = persist(naive_bayes.fit_gaussian(parted.filter(F.col("part") == "train"), FEATURES, "target",
                                               group_cols=["chunk_id"]))
     held = parted.filter(F.col("part") != "train")
     scored = persist(naive_bayes.score_gaussian(held, params, FEATURES, group_cols=["chunk_id"], out="f"))
     fits = calibration.fit_sigmoid(scored.filter(F.col("part") == "calibrate"), ["chunk_id"], "f", "target")
-    ab = train.sparkSession.createDataFrame(
+    ab = chunked.sparkSession.createDataFrame(
         [(k[0], v[0], v[1], v[4]) for k, v in fits.items()], "chunk_id bigint, a double, b double, calibrated boolean")
     test = scored.filter(F.col("part") == "test").join(F.broadcast(ab), ["chunk_id"], "left").withColumn(
         "p", calibration.calibrated_or_raw(F.col("f"), F.col("a"), F.col("b")))
@@ -65,7 +72,7 @@ def chunk_members(train: DataFrame, size: int, seed: int = 42) -> tuple[list, di
         a, b, _, _, ok = fits.get((cid,), (None, None, 0, 0, False))
         members.append({"chunk_id": cid, "a": a, "b": b, "calibrated": ok,
                         "test_log_loss": losses.get(cid, (None, 0))[0]})
-    return members, naive_bayes.member_arrays(prow, len(FEATURES))
+    return members, prow
 
 
 def vote_members(df: DataFrame, id_col: str, members: list, arrays: dict) -> DataFrame:
