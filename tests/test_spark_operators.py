@@ -85,8 +85,8 @@ def test_exact_hash_cut_selects_exactly_k(spark):
 
 def numpy_l2_logistic(x, y, c):
     """Newton's method on C * sum(log loss) + 0.5 * |w|^2 with the intercept
-    penalised like any weight (the liblinear convention), the brute-force
-    reference for the distributed solver."""
+    penalised like any weight (the liblinear convention): the brute-force
+    check of the distributed solver."""
     xb = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(xb.shape[1])
     pen = np.full(xb.shape[1], 1.0 / c)
