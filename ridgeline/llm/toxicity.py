@@ -74,6 +74,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[bytes, float]:
 
 
 def _features(lexicon: dict[bytes, float]):
+    """A column function from texts to their features."""
     roots = {stem[: STEMS[0]] for stem in lexicon}
 
     def weight(word: bytes) -> float:
@@ -104,12 +105,11 @@ def _features(lexicon: dict[bytes, float]):
             len(text.translate(None, _NOT_PUNCTUATION)) / size, text.count(b"!") / n, len(mixed) / n, log(1 + n),
         ]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [measure(text) for text in utf8_texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["id", "features"])
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array([measure(text) for text in utf8_texts(texts)], pa.list_(pa.float64()))
 
-    return run
+    return measured
 
 
 def _share(salt: int) -> Column:
@@ -117,15 +117,16 @@ def _share(salt: int) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1_000_003)) / 1_000_003
 
 
-def toxicity_scores(
+def with_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """(key, score, predicted) for every row of ``docs``, learned from ``labels`` (key, label).
+    """``docs`` with a column ``toxicity``: struct(score, predicted), learned from ``labels`` (key, label).
 
-    ``score`` estimates the probability of label 1. Rows of ``labels`` with a null
-    label are ignored. Null and empty texts have all features 0 and get the score
-    of such texts. If the labelled texts lack one of the classes, every score is
-    the share of label 1 among them, or 0 without any.
+    ``score`` estimates the probability of label 1; ``predicted`` is 1 from
+    ``threshold`` on. Rows of ``labels`` with a null label are ignored. Null and
+    empty texts have all features 0 and get the score of such texts. If the
+    labelled texts lack one of the classes, every score is the share of label 1
+    among them, or 0 without any. A column ``toxicity`` of ``docs`` is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -135,16 +136,15 @@ def toxicity_scores(
     drawn = known.filter(_share(1) < LABELLED_ROWS / max(1, known.count()))
     labelled = texts.join(F.broadcast(drawn), "id").withColumn("part", _share(2)).checkpoint()
 
-    lexicon = learn_lexicon(labelled.filter("part < 0.5"))
-    measured = labelled.filter("part >= 0.5").select("id", "text").mapInArrow(_features(lexicon), "id long, features array<double>")
-    rows = measured.join(F.broadcast(labelled.select("id", "label", "part")), "id").select(
-        array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"), "part"
+    measured = _features(learn_lexicon(labelled.filter("part < 0.5")))
+    rows = labelled.filter("part >= 0.5").select(
+        array_to_vector(measured("text")).alias("features"), F.col("label").cast("double").alias("label"), "part"
     ).coalesce(4).checkpoint()
     trees, rest = rows.filter("part < 0.8"), rows.filter("part >= 0.8")
-    classes = [{r["label"] for r in x.select("label").distinct().collect()} for x in (trees, rest)]
-    if len(classes[0]) < 2 or not classes[1]:
+    whole = F.struct(*(F.col(c) for c in docs.columns if c != "toxicity")).alias("doc")
+    if trees.select("label").distinct().count() < 2 or rest.isEmpty():
         share = labelled.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-        scored = texts.select("id", F.lit(float(share)).alias("score"))
+        scored = docs.select(whole, F.lit(float(share)).alias("score"))
     else:
         model = GBTClassifier(maxIter=30, maxDepth=4, stepSize=0.2, maxBins=64, minInstancesPerNode=5, seed=7).fit(trees)
 
@@ -152,21 +152,22 @@ def toxicity_scores(
             return model.transform(frame).withColumn("raw", vector_to_array("probability")[1])
 
         isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(rest).select("raw", "label"))
-        features = texts.mapInArrow(_features(lexicon), "id long, features array<double>")
-        scored = isotonic.transform(raw(features.select("id", array_to_vector("features").alias("features"))).select("id", "raw"))
-    return scored.select(F.col("id").alias(key), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+        scored = isotonic.transform(raw(docs.select(whole, array_to_vector(measured(F.col(text))).alias("features"))))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc.*", F.struct("score", predicted).alias("toxicity"))
 
 
 def _held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores of ``docs``, learned without the quarter of the labels kept for evaluation."""
-    return toxicity_scores(docs, labels.filter(~_held_out()))
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those predicted to be toxic, learned from three quarters of ``labels``."""
+    return with_toxicity(docs, labels.filter(~_held_out())).filter("toxicity.predicted = 0").select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents for toxicity; a quarter of the ids is held out of all learning."""
     docs, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
-    return score_documents(docs, labels).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+    scored = with_toxicity(docs.select("doc_id", "text"), labels.filter(~_held_out()))
+    return scored.select("doc_id", _held_out().alias("held_out"), "toxicity.score", "toxicity.predicted")
