@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = texts.mapInArrow(_signatures, "id long, n_shingles long, digest binary, bands array<long>").checkpoint()
 
-    first = signed.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
+    first = signed.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first")).checkpoint()
     keys = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
     stars = keys.join(shared, "bucket").filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b"))
