@@ -11,6 +11,8 @@ Everything is a column expression: there is no shuffle and no Python in the task
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ _IP = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
 _DATE = r"(?<![\p{L}\p{N}-])\d{4}-\d{2}-\d{2}(?![\p{L}\p{N}-])"
 _SSN = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
 _CARD = r"(?<![\p{L}\p{N}.-])\d{4}(?:[ -]?\d){9,15}(?![\p{L}\p{N}])"
-PATTERN = "|".join((_EMAIL, _PHONE, _IP, _DATE, _SSN, _CARD))
+#: All formats but e-mail; the look-ahead skips every place that cannot start one.
+_NUMBERS = f"(?=[0-9+])(?:{'|'.join((_PHONE, _IP, _DATE, _SSN, _CARD))})"
 #: Card numbers start with 4, 51-55, 2221-2720, 34, 37, 6011, 65, 35, 30, 36 or 38.
 _ISSUERS = r"^(4|5[1-5]|22[2-9]|2[3-6]|27[01]|2720|3[4-8]|30|6011|65)"
 
@@ -32,6 +35,11 @@ _ISSUERS = r"^(4|5[1-5]|22[2-9]|2[3-6]|27[01]|2720|3[4-8]|30|6011|65)"
 _FIRST_DAY, _DAYS_LEFT, _DAYS_RIGHT = "1800-01-01", 189, 773
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
     """struct(l, r): a keyed permutation of the pairs of numbers below the two sizes."""
 
@@ -53,26 +61,30 @@ def _permuted_digits(digits: Column, key: str, kind: str) -> Column:
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
     sizes = [F.pow(F.lit(10), x).cast("long") for x in (half, n - half)]
-    out = feistel(digits.substr(F.lit(1), half), digits.substr(half + 1, n - half), sizes[0], sizes[1], key, kind)
-    return F.concat(F.lpad(out["l"].cast("string"), half, "0"), F.lpad(out["r"].cast("string"), n - half, "0"))
+    moved = feistel(digits.substr(F.lit(1), half), digits.substr(half + 1, n - half), sizes[0], sizes[1], key, kind)
+    return _let(moved, lambda out: F.concat(F.lpad(out["l"].cast("string"), half, "0"), F.lpad(out["r"].cast("string"), n - half, "0")))
 
 
 def _refilled(shape: Column, characters: Column) -> Column:
     """``shape`` with its digits replaced, in order, by ``characters``."""
 
-    def put(state: Column, c: Column) -> Column:
-        digit = c.between("0", "9")
-        new = F.when(digit, characters.substr(state["k"] + 1, F.lit(1))).otherwise(c)
-        return F.struct(F.concat(state["out"], new).alias("out"), (state["k"] + digit.cast("int")).alias("k"))
+    def fill(new: Column) -> Column:
+        def put(state: Column, c: Column) -> Column:
+            digit = c.between("0", "9")
+            put_in = F.when(digit, new.substr(state["k"] + 1, F.lit(1))).otherwise(c)
+            return F.struct(F.concat(state["out"], put_in).alias("out"), (state["k"] + digit.cast("int")).alias("k"))
 
-    return F.aggregate(F.split(shape, ""), F.struct(F.lit("").alias("out"), F.lit(0).alias("k")), put)["out"]
+        return F.aggregate(F.split(shape, ""), F.struct(F.lit("").alias("out"), F.lit(0).alias("k")), put)["out"]
+
+    return _let(characters, fill)
 
 
 def _card(found: Column, digits: Column, key: str) -> Column:
     body = F.concat(digits.substr(1, 4), _permuted_digits(digits.substr(F.lit(5), F.length(digits) - 5), key, "card"))
-    checks = F.filter(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: F.call_function("luhn_check", F.concat(body, d)))
+    numbers = F.array(*(F.lit(str(d)) for d in range(10)))
+    checked = _let(body, lambda b: F.filter(F.transform(numbers, lambda d: F.concat(b, d)), lambda x: F.call_function("luhn_check", x))[0])
     valid = F.call_function("luhn_check", digits) & digits.rlike(_ISSUERS)
-    return F.when(valid, _refilled(found, F.concat(body, checks[0]))).otherwise(found)
+    return F.when(valid, _refilled(found, checked)).otherwise(found)
 
 
 def _phone(found: Column, digits: Column, key: str) -> Column:
@@ -84,34 +96,43 @@ def _phone(found: Column, digits: Column, key: str) -> Column:
 
 def _address(found: Column, key: str) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda x: x.cast("int"))
-    out = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "ip")
-    halves = [F.floor(out[side] / 256).cast("string") if high else (out[side] % 256).cast("string") for side in "lr" for high in (1, 0)]
-    return F.when(F.forall(parts, lambda x: x <= 255), F.concat_ws(".", *halves)).otherwise(found)
+    moved = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "ip")
+
+    def written(out: Column) -> Column:
+        return F.concat_ws(".", *(x.cast("string") for side in "lr" for x in (F.floor(out[side] / 256), out[side] % 256)))
+
+    return F.when(F.forall(parts, lambda x: x <= 255), _let(moved, written)).otherwise(found)
 
 
 def _date(found: Column, key: str) -> Column:
     day = F.datediff(F.try_to_date(found, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
-    out = feistel(F.floor(day / _DAYS_RIGHT), day % _DAYS_RIGHT, F.lit(_DAYS_LEFT), F.lit(_DAYS_RIGHT), key, "date")
-    moved = F.date_add(F.lit(_FIRST_DAY).cast("date"), (out["l"] * _DAYS_RIGHT + out["r"]).cast("int"))
+    drawn = feistel(F.floor(day / _DAYS_RIGHT), day % _DAYS_RIGHT, F.lit(_DAYS_LEFT), F.lit(_DAYS_RIGHT), key, "date")
+    moved = F.date_add(F.lit(_FIRST_DAY).cast("date"), _let(drawn, lambda out: (out["l"] * _DAYS_RIGHT + out["r"]).cast("int")))
     return F.when(day.between(0, _DAYS_LEFT * _DAYS_RIGHT - 1), F.date_format(moved, "yyyy-MM-dd")).otherwise(found)
 
 
 def _email(found: Column, key: str) -> Column:
     local, domain = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
-    stream = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(found)).cast("binary"), 256)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(found)).cast("binary"), 256)
     letters = F.lit("abcdefghijklmnopqrstuvwxyz")
 
-    def put(c: Column, i: Column) -> Column:
-        drawn = F.conv(stream.substr((i % 31) * 2 + 1, F.lit(3)), 16, 10).cast("int")
-        other = F.when(c.isin(*".-_%+"), c).otherwise(letters.substr(drawn % 26 + 1, F.lit(1)))
-        return F.when(c.between("0", "9"), (drawn % 10).cast("string")).otherwise(other)
+    def shaped(stream: Column) -> Column:
+        def put(c: Column, i: Column) -> Column:
+            drawn = F.conv(stream.substr((i % 31) * 2 + 1, F.lit(3)), 16, 10).cast("int")
+            other = F.when(c.isin(*".-_%+"), c).otherwise(letters.substr(drawn % 26 + 1, F.lit(1)))
+            return F.when(c.between("0", "9"), (drawn % 10).cast("string")).otherwise(other)
+
+        return F.array_join(F.transform(F.split(local, ""), put), "")
 
-    return F.concat(F.array_join(F.transform(F.split(local, ""), put), ""), F.lit("@"), domain)
+    return F.concat(_let(digest, shaped), F.lit("@"), domain)
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PATTERN``; a match that fails validation stays as it is."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
+    """The pseudonym of one match; a match that fails validation stays as it is."""
+    return _let(F.regexp_replace(found, "[^0-9]", ""), lambda digits: _by_format(found, digits, key))
+
+
+def _by_format(found: Column, digits: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), _email(found, key))
         .when(found.startswith("+"), _phone(found, digits, key))
@@ -129,12 +150,12 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Null and empty texts stay as they are. ``key`` is the secret that selects the
     permutation; the same key gives the same pseudonyms in every run.
     """
-    column = docs[text]
-    found = F.regexp_extract_all(column, F.lit(PATTERN), F.lit(0))
-    gaps = F.split(column, PATTERN, -1)
-    new = F.transform(found, lambda x: pseudonym(x, key))
-    woven = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), "")
-    return docs.withColumn(text, F.when(column.rlike("[0-9@]"), woven).otherwise(column))
+    for pattern, hint in ((_EMAIL, "@"), (_NUMBERS, r"[0-9]{3}|[0-9]\.[0-9]")):
+        column = F.col(text)
+        found = F.transform(F.regexp_extract_all(column, F.lit(pattern), F.lit(0)), lambda x: pseudonym(x, key))
+        woven = F.zip_with(F.split(column, pattern, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+        docs = docs.withColumn(text, F.when(column.rlike(hint), F.array_join(woven, "")).otherwise(column))
+    return docs
 
 
 def session_key(spark: SparkSession) -> str:
