@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.texts import space_words, utf8_texts
+from ridgeline.llm.texts import space_words, small, utf8_texts
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 #: Bound on the frequent words whose counts are sent to every task.
@@ -70,7 +70,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     counts: Counter = Counter()
-    for batch in batches:
+    for batch in small(batches):
         for text in utf8_texts(batch.column(0)):
             counts.update(space_words(text))
             counts[END] += 1
@@ -112,7 +112,7 @@ def _unit_pairs(units: dict[bytes, int], endings: dict[bytes, int], size: int):
             np.add(cells, np.bincount(ids[:-1] * size + ids[1:], minlength=size * size), out=cells)
             del stream[:-1]
 
-        for batch in batches:
+        for batch in small(batches):
             for text in utf8_texts(batch.column(0)):
                 stream.extend([units.get(w) or endings.get(w[-3:], size - 1) for w in space_words(text)])
                 stream.append(units[END])
@@ -271,7 +271,7 @@ def _scored(model: dict):
         ids: list[int] = []
         starts: list[int] = []
         words: list[bytes] = []
-        for batch in batches:
+        for batch in small(batches):
             for key, text in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1)), strict=True):
                 ids.append(key)
                 starts.append(len(words))

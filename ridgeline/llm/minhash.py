@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.blocks import by_task, meet_in_blocks, tasks
 from ridgeline.llm.components import connected_components
-from ridgeline.llm.texts import space_words, utf8_texts
+from ridgeline.llm.texts import space_words, small, utf8_texts
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 WORDS = 5
@@ -102,7 +102,7 @@ def _bands(low: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         sizes, digests, bands = [], [], []
         for text in utf8_texts(batch.column(1)):
             found = shingles(text)
@@ -118,7 +118,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         sets = [shingles(text) for text in utf8_texts(batch.column(2))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],

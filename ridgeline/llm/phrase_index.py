@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ridgeline.llm.texts import plain_words, utf8_texts
+from ridgeline.llm.texts import plain_words, small, utf8_texts
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 WINDOW = 10
@@ -35,7 +35,7 @@ _CHUNK_WORDS = 200_000
 def _term_counts(terms: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms), np.int64)
-        for batch in batches:
+        for batch in small(batches):
             for text in utf8_texts(batch.column(0)):
                 found = [terms[w] for w in plain_words(text) if w in terms]
                 if found:
@@ -72,7 +72,7 @@ def _postings(terms: dict[bytes, int], anchors: np.ndarray, reach: int):
         ids: list[int] = []
         sizes: list[int] = []
         codes: list[int] = []
-        for batch in batches:
+        for batch in small(batches):
             for key, text in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1)), strict=True):
                 words = plain_words(text)
                 ids.append(key)

@@ -7,8 +7,20 @@ scripts pass through unchanged, and both run at C speed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 
+#: Texts held as Python objects at once.
+SLICE_ROWS = 256
+
+
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of ``SLICE_ROWS``, so a worker's memory follows its texts and not Arrow's batch size."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
 
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The column's strings as bytes; a null text is an empty one."""

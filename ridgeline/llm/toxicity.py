@@ -25,7 +25,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.texts import plain_words, utf8_texts
+from ridgeline.llm.texts import SLICE_ROWS, plain_words, small, utf8_texts
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 LABELLED_ROWS = 24_000
@@ -51,7 +51,7 @@ _NOT_PUNCTUATION = bytes(b for b in range(256) if not 33 <= b <= 47 and not 58 <
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     toxic, clean = Counter(), Counter()
-    for batch in batches:
+    for batch in small(batches):
         for text, label in zip(utf8_texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
             (toxic if label else clean).update({w[:n] for w in plain_words(text) for n in STEMS})
     stems = list(toxic | clean)
@@ -107,7 +107,8 @@ def _features(lexicon: dict[bytes, float]):
 
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array([measure(text) for text in utf8_texts(texts)], pa.list_(pa.float64()))
+        parts = (texts.slice(start, SLICE_ROWS) for start in range(0, len(texts), SLICE_ROWS))
+        return pa.array([measure(text) for part in parts for text in utf8_texts(part)], pa.list_(pa.float64()))
 
     return measured
 
