@@ -45,12 +45,12 @@ SELECT * FROM j WHERE seriesuid IS NOT NULL AND coord_x IS NOT NULL AND coord_y
 """
 
 MARK_VOXELS_SQL = "WITH kept AS (" + MARK_FILE_MATCH_SQL.strip() + """),
-geo AS (SELECT DISTINCT path, origin, spacing FROM scan_slices)
+geo AS (SELECT DISTINCT series_id, origin, spacing FROM scan_slices)
 SELECT seriesuid, coord_x, coord_y, coord_z, diameter_mm,
        round_even((coord_x - origin.x) / spacing.x, 0)::INTEGER AS vx,
        round_even((coord_y - origin.y) / spacing.y, 0)::INTEGER AS vy,
        round_even((coord_z - origin.z) / spacing.z, 0)::INTEGER AS vz
-FROM kept JOIN geo ON geo.path = kept.file_path
+FROM kept JOIN geo ON geo.series_id = kept.seriesuid
 """
 
 SLICE_UINT16_SQL = """
@@ -134,12 +134,12 @@ def mark_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_voxels_with_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept marks with the geometry of their volume file and voxel indices
+    """Kept marks with the geometry of their own scan and voxel indices
     rint((coord - origin) / spacing), halves to even, unclipped."""
     geo = read_table(spark, data_dir, "scan_slices").select(
-        F.col("path").alias("file_path"), "series_id", "origin", "spacing", "depth", "height", "width"
-    ).dropDuplicates(["file_path"])
-    kept = matched_marks(spark, data_dir).join(geo, ["file_path"], "inner")
+        "series_id", "origin", "spacing", "depth", "height", "width"
+    ).dropDuplicates(["series_id"])
+    kept = matched_marks(spark, data_dir).join(geo, F.col("seriesuid") == F.col("series_id"), "inner")
     return kept.withColumns({
         "vx": F.rint((F.col("coord_x") - F.col("origin.x")) / F.col("spacing.x")).cast("int"),
         "vy": F.rint((F.col("coord_y") - F.col("origin.y")) / F.col("spacing.y")).cast("int"),
