@@ -1,22 +1,23 @@
 """Image-table operators over slice tables (one row per axial slice, pixels
 as a flat row-major array of ``height * width`` values).
 
-Per-pixel arithmetic, window statistics, crops and resampling
-are array higher-order functions evaluated on the JVM, one slice per row, so
-slices never leave their partition. Statistics that need sorted values (the
-two-means threshold) and region statistics are relational: pixels are
-exploded per slice and grouped, which keeps every group bounded by one
-image. Square erosion and dilation (vectorised neighbourhood kernels) and
-connected-component labelling (an inherently sequential union-find) run
-per slice with NumPy in Arrow-batched ``mapInPandas`` steps.
+Simple per-pixel arithmetic, crops and resampling are array higher-order
+functions evaluated on the JVM. Segmentation (thresholds, erosion and dilation,
+connected components, region statistics) runs with NumPy in one Arrow pass over
+the slices. Either way a slice is one row that never leaves its partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridgeline.session import ship_package
+
 
 def _c(x: str | Column) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -53,13 +54,6 @@ def as_double(a: str | Column) -> Column:
     return F.transform(_c(a), lambda v: v.cast("double"))
 
 
-def window_values(a: Column, width: Column, lo: int, hi: int) -> Column:
-    """Values of rows and columns ``lo .. hi - 1`` (a centre window)."""
-    return let({"a": a, "w": width}, lambda s: F.flatten(F.transform(
-        F.sequence(F.lit(lo), F.lit(hi - 1)),
-        lambda y: F.slice(s["a"], y * s["w"] + F.lit(lo + 1), F.lit(hi - lo)))))
-
-
 def stretch_uint16(pixels: str | Column) -> Column:
     """rint((v - lo) / (hi - lo) * 65535) in double; a constant slice gives 0."""
     a = _c(pixels)
@@ -82,8 +76,6 @@ def square_filter(img, k: int, op: str):
     """Minimum (``op="min"``, erosion) or maximum (``"max"``, dilation) of a
     2-D array over a k-square, separably along x then y; windows are clipped
     at the border, so only pixels inside the image count."""
-    import numpy as np
-
     reduce = np.minimum if op == "min" else np.maximum
     fill = np.iinfo(np.int64).max if op == "min" else np.iinfo(np.int64).min
     out = np.asarray(img, dtype=np.int64)
@@ -102,53 +94,39 @@ def square_filter(img, k: int, op: str):
     return out
 
 
-def with_morphology(df: DataFrame, mask: str, width: str, steps: list[tuple[str, int]], out: str) -> DataFrame:
-    """Append ``out``: the 0/1 ``mask`` (row-major) after a chain of square
-    erosions (``("min", k)``) and dilations (``("max", k)``).
-
-    Neighbourhood filters over a whole image are vectorised array kernels,
-    so they run per slice with NumPy in an Arrow-batched ``mapInPandas``
-    step; each slice is one row and never leaves its partition."""
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.ByteType()))])
-
-    def run(batches):
-        import numpy as np
-
-        for pdf in batches:
-            res = []
-            for m, w in zip(pdf[mask], pdf[width]):
-                img = np.asarray(m, dtype=np.int64).reshape(-1, int(w))
-                for op, k in steps:
-                    img = square_filter(img, k, op)
-                res.append(img.reshape(-1).astype(np.int8))
-            pdf[out] = res
-            yield pdf
-
-    return df.mapInPandas(run, schema)
+def per_slice(df: DataFrame, keys: Sequence[str], image: str, kernel: Callable[[np.ndarray], dict], columns: str) -> DataFrame:
+    """The rows that ``kernel`` makes of each slice, behind the slice's ``keys``.
 
+    ``kernel`` takes the column ``image`` as a 2-D array of ``width`` pixels a
+    row and returns one sequence for each of ``columns`` (a DDL string), all of
+    the same length. Slices are handled and returned one at a time."""
+    from pyspark.sql.pandas.types import to_arrow_schema
 
-def with_component_labels(df: DataFrame, mask: str, width: str, out: str = "labels") -> DataFrame:
-    """Append 8-connected component labels of the 0/1 ``mask`` column
-    (row-major, ``width`` pixels per row): each foreground pixel gets its
-    region id, the least ``y * width + x`` of the region; background gets -1.
-
-    Labelling is an inherently sequential union-find, so it runs per slice in
-    an Arrow-batched ``mapInPandas`` step; slices stay in their partition."""
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.IntegerType()))])
+    ship_package(df.sparkSession)
+    used = df.select(*keys, F.col("width").alias("__width"), F.col(image).alias("__image"))
+    schema = T.StructType(used.schema.fields[: len(keys)] + T.StructType.fromDDL(columns).fields)
+    arrow = to_arrow_schema(schema)
 
     def run(batches):
-        for pdf in batches:
-            pdf[out] = [component_labels(m, int(w)) for m, w in zip(pdf[mask], pdf[width])]
-            yield pdf
+        import pyarrow as pa
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                *key, width, pixels = (column[i] for column in batch.columns)
+                made = kernel(pixels.values.to_numpy(zero_copy_only=False).reshape(-1, width.as_py()))
+                n = len(next(iter(made.values())))
+                values = [[k.as_py()] * n for k in key] + [made[name] for name in arrow.names[len(key):]]
+                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, arrow)], schema=arrow)
 
-    return df.mapInPandas(run, schema)
+    return used.mapInArrow(run, schema)
 
 
-def component_labels(mask, width: int):
-    """Union-find over row runs; two runs in adjacent rows touch (8-connected)
-    when their column ranges overlap after widening by one."""
-    import numpy as np
+def component_labels(mask, width: int) -> np.ndarray:
+    """8-connected region of each pixel of a 0/1 mask (row-major): the least
+    ``y * width + x`` of its region, -1 for background.
 
+    Union-find over row runs; two runs in adjacent rows touch when their column
+    ranges overlap after widening by one."""
     m = np.asarray(mask, dtype=np.int8).reshape(-1, width)
     h = m.shape[0]
     out = np.full(m.size, -1, dtype=np.int32)
@@ -190,56 +168,91 @@ def component_labels(mask, width: int):
         root = find(idx)
         ry, rs, _ = runs[root]
         out[y * width + s: y * width + e] = ry * width + rs
-    return out.tolist()
-
-
-def region_table(df: DataFrame, key_cols: list[str], labels: str, width: str) -> DataFrame:
-    """Per (key, region): area, half-open box, centroid, equivalent diameter
-    and eccentricity from the population covariance of pixel coordinates."""
-    px = df.select(*key_cols, width, F.posexplode(labels).alias("pos", "region_id")).filter(
-        F.col("region_id") >= 0)
-    px = px.select(*key_cols, "region_id", (F.col("pos") / F.col(width)).cast("int").alias("y"),
-                   (F.col("pos") % F.col(width)).cast("int").alias("x"))
-    g = px.groupBy(*key_cols, "region_id").agg(
-        F.count(F.lit(1)).cast("int").alias("area"),
-        F.min("y").alias("min_row"), F.min("x").alias("min_col"),
-        (F.max("y") + 1).alias("max_row"), (F.max("x") + 1).alias("max_col"),
-        F.avg("y").alias("centroid_row"), F.avg("x").alias("centroid_col"),
-        F.var_pop("y").alias("vyy"), F.var_pop("x").alias("vxx"), F.covar_pop("y", "x").alias("vxy"),
-    )
-    half = (F.col("vyy") + F.col("vxx")) / 2
-    root = F.sqrt(F.pow((F.col("vyy") - F.col("vxx")) / 2, 2) + F.pow(F.col("vxy"), 2))
-    l1 = half + root
-    l2 = half - root
-    ecc = F.when(l1 <= 0, F.lit(0.0)).otherwise(F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - l2 / l1)))
-    return g.select(
-        *key_cols, "region_id", "area", "min_row", "min_col", "max_row", "max_col", "centroid_row", "centroid_col",
-        F.sqrt(F.lit(4.0) * F.col("area") / F.lit(3.141592653589793)).alias("diameter"),
-        ecc.alias("eccentricity"),
-    )
+    return out
 
 
-def two_means_threshold(values: DataFrame, key_cols: list[str], value_col: str) -> DataFrame:
-    """Exact best two-group split of each key's values (least total
-    within-group squared error); threshold = mean of the two group means,
-    lowest on ties; null when all values are equal.
-
-    Values are ranked and summed in order per key with windows, so a group
-    is bounded by one image window."""
-    w = Window.partitionBy(*key_cols).orderBy(value_col)
-    ranked = values.select(*key_cols, F.col(value_col).cast("double").alias("v")).withColumns({
-        "k": F.row_number().over(w),
-        "s1": F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        "nxt": F.lead("v").over(w),
-    })
-    totals = values.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value_col).cast("double")).alias("tot"))
-    cand = ranked.filter(F.col("nxt").isNotNull() & (F.col("nxt") > F.col("v"))).join(totals, key_cols)
-    nl = F.col("k").cast("double")
-    nh = F.col("n") - F.col("k")
-    sse_part = F.col("s1") * F.col("s1") / nl + (F.col("tot") - F.col("s1")) * (F.col("tot") - F.col("s1")) / nh
-    thr = (F.col("s1") / nl + (F.col("tot") - F.col("s1")) / nh) / 2
-    scored = cand.select(*key_cols, (-sse_part).alias("sse"), thr.alias("threshold"))
-    return scored.groupBy(*key_cols).agg(F.min_by("threshold", F.struct("sse", "threshold")).alias("threshold"))
+def region_properties(labels: np.ndarray, width: int) -> dict[str, np.ndarray]:
+    """Per region of ``component_labels``: area, half-open box, centroid,
+    equivalent diameter, and eccentricity from the population covariance of its
+    pixel coordinates."""
+    (at,) = np.nonzero(labels >= 0)
+    ids, region = np.unique(labels[at], return_inverse=True)
+    y, x = np.divmod(at, width)
+    area = np.bincount(region, minlength=len(ids))
+
+    def mean(values):
+        return np.bincount(region, values, len(ids)) / area
+
+    low, high = np.full((2, len(ids)), labels.size), np.zeros((2, len(ids)), np.int64)
+    for axis, values in enumerate((y, x)):
+        np.minimum.at(low[axis], region, values)
+        np.maximum.at(high[axis], region, values + 1)
+    row, col = mean(y), mean(x)
+    dy, dx = y - row[region], x - col[region]
+    vyy, vxx, vxy = mean(dy * dy), mean(dx * dx), mean(dy * dx)
+    root = np.hypot((vyy - vxx) / 2, vxy)
+    longer = (vyy + vxx) / 2 + root
+    share = np.divide(longer - 2 * root, longer, out=np.ones(len(ids)), where=longer > 0)
+    return {
+        "region_id": ids, "area": area, "min_row": low[0], "min_col": low[1], "max_row": high[0], "max_col": high[1],
+        "centroid_row": row, "centroid_col": col, "diameter": np.sqrt(4 * area / np.pi),
+        "eccentricity": np.sqrt(np.maximum(0.0, 1 - share)),
+    }
+
+
+def two_means_threshold(values: np.ndarray) -> float | None:
+    """Exact best split of the values into a low and a high group (least total
+    within-group squared error): the mean of the two group means, lowest on
+    ties; None when all values are equal."""
+    distinct, counts = np.unique(np.asarray(values, float), return_counts=True)
+    if len(distinct) < 2:
+        return None
+    n, total = np.cumsum(counts), np.cumsum(distinct * counts)
+    below, above = total[:-1], total[-1] - total[:-1]
+    low, high = below / n[:-1], above / (n[-1] - n[:-1])
+    explained = below * low + above * high
+    return float(((low + high) / 2)[explained == explained.max()].min())
+
+
+def lung_levels(image: np.ndarray, lo: int, hi: int) -> tuple[dict[str, float | None], np.ndarray]:
+    """Statistics of a slice, with the threshold that parts lungs from tissue,
+    and the pixels that are below it.
+
+    Pixels are standardised, the extremes take the mean of the centre window
+    (rows and columns ``lo`` to ``hi - 1``), and the window's values are split in
+    two. A constant slice or window has no threshold and no pixel below it."""
+    pixels = image.astype(float)
+    found = dict.fromkeys(("slice_mean", "slice_std", "window_mean", "threshold", "lung_fraction"))
+    found["slice_mean"], found["slice_std"] = float(pixels.mean()), float(pixels.std())
+    nothing = np.zeros(image.shape, bool)
+    if found["slice_std"] == 0:
+        return found, nothing
+    pixels = (pixels - found["slice_mean"]) / found["slice_std"]
+    if not pixels[lo:hi, lo:hi].size:
+        return found, nothing
+    found["window_mean"] = float(pixels[lo:hi, lo:hi].mean())
+    pixels[(pixels == pixels.max()) | (pixels == pixels.min())] = found["window_mean"]
+    found["threshold"] = two_means_threshold(pixels[lo:hi, lo:hi])
+    if found["threshold"] is None:
+        return found, nothing
+    below = pixels < found["threshold"]
+    found["lung_fraction"] = float(below.mean())
+    return found, below
+
+
+def lung_region_mask(below: np.ndarray, erosion: int, dilation: int, max_extent: int, min_top: int, max_bottom: int) -> np.ndarray:
+    """0/1 lung mask from the pixels below the threshold: erode, dilate, keep the
+    regions whose box fits the limits, and dilate their union."""
+    width = below.shape[1]
+    opened = square_filter(square_filter(below, erosion, "min"), dilation, "max")
+    labels = component_labels(opened, width)
+    box = region_properties(labels, width)
+    fits = (
+        (box["max_row"] - box["min_row"] < max_extent) & (box["max_col"] - box["min_col"] < max_extent)
+        & (box["min_row"] > min_top) & (box["max_row"] < max_bottom)
+    )
+    kept = np.isin(labels, box["region_id"][fits]).reshape(below.shape)
+    return square_filter(kept, dilation, "max").astype(np.int8)
 
 
 def bilinear_resize(a: Column, in_h: Column, in_w: Column, out_h: int, out_w: int) -> Column:

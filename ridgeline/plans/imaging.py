@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import imaging as im
 from ridgeline.operators import splits
-from ridgeline.session import ship_package
 from ridgeline.sources import files
 from ridgeline.sources.tables import read_distinct, read_table
 
-ARROW_ROWS_PER_BATCH = "16"
-
 SCAN_INVENTORY_SQL = """
 WITH s AS (SELECT series_id, z, depth, path FROM scan_slices),
 d AS (SELECT DISTINCT series_id, z FROM s),
@@ -65,12 +62,6 @@ def _slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_distinct(spark, data_dir, "scan_slices")
 
 
-def _python_ready(spark: SparkSession) -> None:
-    # Slice arrays are large (one row per image); keep Arrow batches small.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS_PER_BATCH)
-    ship_package(spark)
-
-
 def scan_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per delivered scan: file, depth, distinct and missing slices, repeated
     rows, out-of-range slices and its nodule marks. With ``out_dir``, repeated
@@ -162,9 +153,9 @@ def nodule_extraction(spark: SparkSession, data_dir: str, radius_scale: float =
     marks = marks.withColumn("mark_no", (F.row_number().over(w) - 1).cast("int"))
     offsets = marks.withColumn("slice_offset", F.explode(F.sequence(F.lit(0), F.lit(2)))).withColumn(
         "z", F.least(F.greatest(F.col("vz") - 1 + F.col("slice_offset"), F.lit(0)), F.col("depth") - 1))
-    slices = _slices(spark, data_dir).select("series_id", "z", "pixels")
-    wanted = offsets.select("series_id").distinct()
-    slices = slices.join(wanted, ["series_id"], "left_semi")
+    wanted = offsets.select("series_id", "z").distinct()
+    slices = read_table(spark, data_dir, "scan_slices").select("series_id", "z", "pixels").join(
+        wanted, ["series_id", "z"], "left_semi").dropDuplicates(["series_id", "z"])
     joined = offsets.join(slices, ["series_id", "z"], "inner")
     r = F.lit(radius_scale) * F.col("diameter_mm")
     wz = F.col("origin.z") + F.col("z") * F.col("spacing.z") - F.col("coord_z")
@@ -211,35 +202,13 @@ def dataset_standardize(spark: SparkSession, data_dir: str, training: DataFrame
         F.lit(mean).alias("pooled_mean"), F.lit(std).alias("pooled_std"))
 
 
-def _standardized_slices(slices: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Per slice: mean, population std, z-scores, centre-window mean and the
-    z-scores with the slice extremes replaced by the window mean."""
-    a = slices.select("series_id", "z", "height", "width", im.as_double("pixels").alias("a"))
-    a = a.withColumn("slice_mean", im.array_mean(F.col("a")))
-    a = a.withColumn("slice_std", im.array_pop_std(F.col("a"), F.col("slice_mean")))
-    a = a.withColumn("s", F.when(F.col("slice_std") > 0, im.let(
-        {"a": F.col("a"), "m": F.col("slice_mean"), "sd": F.col("slice_std")},
-        lambda b: F.transform(b["a"], lambda v: (v - b["m"]) / b["sd"]))))
-    a = a.withColumn("window_mean", im.array_mean(im.window_values(F.col("s"), F.col("width"), lo, hi)))
-    a = a.withColumn("smax", F.array_max("s")).withColumn("smin", F.array_min("s"))
-    a = a.withColumn("s2", im.let(
-        {"s": F.col("s"), "hi": F.col("smax"), "lo": F.col("smin"), "wm": F.col("window_mean")},
-        lambda b: F.transform(b["s"], lambda v: F.when((v == b["hi"]) | (v == b["lo"]), b["wm"]).otherwise(v))))
-    return a.drop("a", "s")
-
-
-def threshold_table(slices: DataFrame, lo: int = 100, hi: int = 400) -> DataFrame:
-    std = _standardized_slices(slices, lo, hi)
-    window = std.select("series_id", "z", F.explode(im.window_values(F.col("s2"), F.col("width"), lo, hi)).alias("v"))
-    thr = im.two_means_threshold(window, ["series_id", "z"], "v")
-    out = std.join(thr, ["series_id", "z"], "left")
-    return out.withColumn("lung_fraction", F.when(F.col("threshold").isNotNull(), F.size(
-        F.filter("s2", lambda v: v < F.col("threshold"))) / F.size("s2")))
-
-
 def lung_threshold(spark: SparkSession, data_dir: str, lo: int = 100, hi: int = 400) -> DataFrame:
-    out = threshold_table(_slices(spark, data_dir), lo, hi)
-    return out.select("series_id", "z", "slice_mean", "slice_std", "window_mean", "threshold", "lung_fraction")
+    def levels(image):
+        return {name: [value] for name, value in im.lung_levels(image, lo, hi)[0].items()}
+
+    return im.per_slice(
+        _slices(spark, data_dir), ["series_id", "z"], "pixels", levels,
+        "slice_mean double, slice_std double, window_mean double, threshold double, lung_fraction double")
 
 
 def lung_masks(slices: DataFrame, lo: int = 100, hi: int = 400, erosion: int = 4, dilation: int = 10,
@@ -247,26 +216,13 @@ def lung_masks(slices: DataFrame, lo: int = 100, hi: int = 400, erosion: int = 4
     """Lung mask per slice: threshold, erode, dilate, keep regions whose box
     fits the limits, unite them and dilate again. A slice without a threshold
     gives an all-zero mask."""
-    spark = slices.sparkSession
-    _python_ready(spark)
-    thr = threshold_table(slices, lo, hi)
-    fg = thr.select("series_id", "z", "height", "width", F.when(
-        F.col("threshold").isNotNull(), F.transform("s2", lambda v: (v < F.col("threshold")).cast("int"))
-    ).otherwise(F.transform("s2", lambda v: F.lit(0))).alias("fg"))
-    morph = im.with_morphology(fg, "fg", "width", [("min", erosion), ("max", dilation)], "m").drop("fg")
-    labelled = im.with_component_labels(morph, "m", "width").drop("m")
-    labelled = labelled.persist()
-    regions = im.region_table(labelled, ["series_id", "z"], "labels", "width")
-    good = regions.filter(
-        (F.col("max_row") - F.col("min_row") < max_extent) & (F.col("max_col") - F.col("min_col") < max_extent)
-        & (F.col("min_row") > min_top) & (F.col("max_row") < max_bottom)
-    ).groupBy("series_id", "z").agg(F.collect_list("region_id").alias("keep"))
-    united = labelled.join(good, ["series_id", "z"], "left").select(
-        "series_id", "z", "height", "width",
-        F.transform("labels", lambda v: F.when(F.coalesce(F.array_contains(F.col("keep"), v), F.lit(False)),
-                                               F.lit(1)).otherwise(F.lit(0))).alias("u"))
-    final = im.with_morphology(united, "u", "width", [("max", dilation)], "mask").drop("u")
-    return final.withColumn("lung_pixels", F.aggregate("mask", F.lit(0), lambda acc, v: acc + v.cast("int")))
+    def segment(image):
+        _, below = im.lung_levels(image, lo, hi)
+        mask = im.lung_region_mask(below, erosion, dilation, max_extent, min_top, max_bottom)
+        return {"mask": [mask.ravel()], "lung_pixels": [int(mask.sum())]}
+
+    return im.per_slice(slices, ["series_id", "z", "height", "width"], "pixels", segment,
+                        "mask array<tinyint>, lung_pixels int")
 
 
 def lung_mask(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -395,36 +351,29 @@ def mask_dice(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_region_table(scores: DataFrame, max_share: float = 0.10, polarity: str = "above") -> DataFrame:
     """Regions of each predicted mask: pixels strictly above the slice mean
     (``polarity="below"`` takes pixels at or below it), 8-connected, dropping
-    regions over ``max_share`` of the image."""
-    spark = scores.sparkSession
-    _python_ready(spark)
-    a = scores.select("series_id", "z", "height", "width", "probs",
-                      im.array_mean(F.col("probs")).alias("mu"))
-    bound = {"p": F.col("probs"), "mu": F.col("mu")}
-    if polarity == "above":
-        fg = im.let(bound, lambda b: F.transform(b["p"], lambda v: (v.cast("double") > b["mu"]).cast("int")))
-    else:
-        fg = im.let(bound, lambda b: F.transform(b["p"], lambda v: (v.cast("double") <= b["mu"]).cast("int")))
-    lab = im.with_component_labels(a.select("series_id", "z", "height", "width", fg.alias("fg")), "fg", "width")
-    lab = lab.drop("fg")
-    regions = im.region_table(lab, ["series_id", "z"], "labels", "width").join(
-        lab.select("series_id", "z", "height", "width"), ["series_id", "z"])
-    return regions.filter(F.col("area") <= F.lit(max_share) * F.col("height") * F.col("width")).drop(
-        "height", "width")
+    regions over ``max_share`` of the image. Copies of a slice count once."""
+    def regions(image):
+        image = image.astype(float)
+        above = image > image.mean()
+        found = im.region_properties(im.component_labels(above if polarity == "above" else ~above, image.shape[1]), image.shape[1])
+        small = found["area"] <= max_share * image.size
+        return {name: values[small] for name, values in found.items()}
+
+    return im.per_slice(
+        scores, ["series_id", "z"], "probs", regions,
+        "region_id int, area int, min_row int, min_col int, max_row int, max_col int, centroid_row double, "
+        "centroid_col double, diameter double, eccentricity double").dropDuplicates(["series_id", "z", "region_id"])
 
 
 def candidate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = read_table(spark, data_dir, "mask_scores").dropDuplicates(["series_id", "z"])
-    return candidate_region_table(scores).select(
-        "series_id", "z", F.col("region_id").cast("int"), "area", "min_row", "min_col", "max_row", "max_col",
-        "centroid_row", "centroid_col", "diameter", "eccentricity")
+    return candidate_region_table(read_table(spark, data_dir, "mask_scores"))
 
 
 def patient_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Nine region features per patient and the patients without a label."""
-    scores = read_table(spark, data_dir, "mask_scores").dropDuplicates(["series_id", "z"])
+    scores = read_table(spark, data_dir, "mask_scores")
     regions = candidate_region_table(scores)
-    slice_patient = scores.select("series_id", "z", "patient_id")
+    slice_patient = scores.select("series_id", "z", "patient_id").dropDuplicates(["series_id", "z"])
     per_slice = slice_patient.groupBy("patient_id").agg(F.count(F.lit(1)).alias("slice_count"))
     r = regions.join(slice_patient, ["series_id", "z"])
     stats = r.groupBy("patient_id").agg(

@@ -28,24 +28,13 @@ def brute_two_means(values):
     return None if best is None else best[1]
 
 
-def test_two_means_threshold_matches_exhaustive_search(spark):
-    rng = np.random.default_rng(3)
-    groups = {
-        "a": list(rng.normal(0, 1, 40)) + list(rng.normal(6, 1, 25)),
-        "b": [1.0, 1.0, 1.0, 2.0],
-        "c": [5.0, 5.0, 5.0],
-        "d": [0.0, 10.0],
-        "e": [3.0, 1.0, 2.0, 2.0, 9.0, 8.0, 8.0],
-    }
-    rows = [(g, float(v)) for g, vs in groups.items() for v in vs]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["threshold"] for r in two_means_threshold(df, ["g"], "v").collect()}
-    for g, vs in groups.items():
-        exp = brute_two_means(vs)
-        if exp is None:
-            assert got.get(g) is None
-        else:
-            assert got[g] == pytest.approx(exp, rel=1e-9)
+@pytest.mark.parametrize("values", [
+    [*np.random.default_rng(3).normal(0, 1, 40), *np.random.default_rng(4).normal(6, 1, 25)],
+    [1.0, 1.0, 1.0, 2.0], [5.0, 5.0, 5.0], [0.0, 10.0], [3.0, 1.0, 2.0, 2.0, 9.0, 8.0, 8.0],
+])
+def test_two_means_threshold_matches_exhaustive_search(values):
+    expected = brute_two_means(values)
+    assert two_means_threshold(np.array(values)) == (expected and pytest.approx(expected, rel=1e-9))
 
 
 def test_stretch_and_statistics_bound_once(spark):
