@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 100_000
-
 
 def one_hot(index: Column, size: int) -> Column:
     """Indicator array of ``size`` entries with 1 at ``index`` (from 0); a
@@ -53,21 +51,19 @@ def fit_time_trend(df: DataFrame, t: Column, y: str) -> tuple[float, float]:
     return slope, row["my"] - slope * row["mt"]
 
 
-def category_vocabulary(df: DataFrame, col: str) -> list[str]:
-    """Distinct non-null values, sorted by code point (Spark orders strings by
-    their UTF-8 bytes, which is code-point order). Refuses unbounded sets."""
-    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    top = values.orderBy(col).limit(MAX_CATEGORIES + 1).collect()
-    if len(top) > MAX_CATEGORIES:
-        raise ValueError(f"{col} has more than {MAX_CATEGORIES} categories; not a factor")
-    return [r[0] for r in top]
-
+def one_hot_factor(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Append ``out``: one indicator per distinct non-null value of ``col`` in
+    code-point order, 1 for the row's own value; a null gives all zeros.
 
-def one_hot_vocabulary(col: str, vocabulary: Sequence[str]) -> Column:
-    """One indicator per vocabulary entry, 1 where the value matches."""
-    cats = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    pos = F.array_position(cats, F.col(col))
-    return F.transform(cats, lambda v, i: F.when(pos == i + 1, F.lit(1)).otherwise(F.lit(0)))
+    The categories are numbered in a table that is joined, so their number has no
+    limit but the length of the vectors themselves."""
+    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    size = values.count()
+    if not size:
+        return df.withColumn(out, F.array().cast("array<int>"))
+    # A category's number is how many categories come before it.
+    order = values.orderBy(col).rdd.map(lambda r: r[0]).zipWithIndex().toDF(f"{col} string, __index bigint")
+    return df.join(order, col, "left").withColumn(out, one_hot(F.col("__index"), size)).drop("__index")
 
 
 def tag_indicators(df: DataFrame, tags_col: str, vocabulary: Sequence[str], prefix: str = "tag_") -> DataFrame:

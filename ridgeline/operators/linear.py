@@ -109,7 +109,9 @@ def fit_grouped(
     cache_input: bool = True,
 ) -> dict[tuple, np.ndarray]:
     """Fit one model per group; returns {group key tuple: weights}, the last
-    weight being the intercept. ``c`` is one value or {group key: C}."""
+    weight being the intercept. ``c`` is one value or {group key: C}. Raises
+    RuntimeError if a group has not converged after ``max_iter`` steps; a group
+    whose weights are no longer finite keeps them, for the caller to judge."""
     spark = data.sparkSession
     ship_package(spark)
     single = not group_cols
@@ -188,9 +190,11 @@ def fit_grouped(
                 step = w_try - s["w"]
                 s.update(w=w_try, f=f, g=grad, it=s["it"] + 1)
                 small = np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(w_try))) if s["dir"] is not None else False
-                if small or np.max(np.abs(grad)) <= 1e-12 * max(1.0, abs(f)) or s["it"] >= max_iter:
+                if small or np.max(np.abs(grad)) <= 1e-12 * max(1.0, abs(f)) or not np.isfinite(w_try).all():
                     s["done"] = True
                     continue
+                if s["it"] >= max_iter:
+                    raise RuntimeError(f"the fit of group {k} has not converged after {max_iter} steps")
                 s["dir"] = direction(grad, hess)
                 s["t"] = 1.0
                 next_trial[k] = s["w"] + s["dir"]

@@ -3,8 +3,8 @@
 A fit is one aggregate pass that returns a small parameter table (one entry
 per feature); applying it is a projection with the parameters inlined as
 literals, so it stays inside whole-stage code generation with no join.
-Quantiles are exact, found in two passes: approximate quantiles bound each
-target rank, then only the values inside the bounds are gathered.
+Quantiles are exact: approximate quantiles bound each target rank, then the
+values inside the bounds are counted.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.operators.ranking import running_totals
+
 APPROX_ACCURACY = 100_000
 
 
@@ -68,73 +70,55 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     """Exact linear-interpolation quantiles (position (n - 1) p, from 0) of
     each column's non-null values.
 
-    Pass 1: counts and approximate quantiles at p -/+ 4/accuracy, which bound
-    the two order statistics each quantile needs. Pass 2: per bound window,
-    the count below it and the sorted values inside it (a few times
-    n/accuracy values, never the whole column). A window that misses its
-    order statistics is widened to the column's range and gathered again."""
+    Approximate quantiles at p -/+ 4/accuracy bound the two order statistics
+    that each quantile needs. The values inside the bounds are then counted per
+    distinct value, and running totals tell which value stands at each position,
+    so a value that fills most of a column is one row. Bounds that miss a position
+    are widened to the column's range."""
     margin = 4.0 / APPROX_ACCURACY
-    lo_probs = [max(0.0, p - margin) for p in probs]
-    hi_probs = [min(1.0, p + margin) for p in probs]
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__n"),
-            F.percentile_approx(x, lo_probs, APPROX_ACCURACY).alias(f"{c}__lo"),
-            F.percentile_approx(x, hi_probs, APPROX_ACCURACY).alias(f"{c}__hi"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    first = df.agg(*aggs).first()
-    wanted = {}
-    for c in cols:
-        n = first[f"{c}__n"]
-        if not n:
-            continue
-        for i, p in enumerate(probs):
-            lo = first[f"{c}__lo"][i] if p - margin > 0 else first[f"{c}__min"]
-            hi = first[f"{c}__hi"][i] if p + margin < 1 else first[f"{c}__max"]
-            pos = (n - 1) * p
-            k0 = math.floor(pos)
-            wanted[(c, i)] = (lo, hi, n, pos, k0, min(k0 + 1, n - 1))
-
-    def gather(keys):
-        aggs2 = []
-        for j, key in enumerate(keys):
-            c = key[0]
-            lo, hi = wanted[key][:2]
-            x = F.col(c).cast("double")
-            inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
-            aggs2 += [
-                F.count_if(x < F.lit(lo)).alias(f"b{j}"),
-                F.array_sort(F.collect_list(F.when(inside, x))).alias(f"v{j}"),
-            ]
-        row = df.agg(*aggs2).first()
-        return {key: (row[f"b{j}"], row[f"v{j}"]) for j, key in enumerate(keys)}
-
-    found = gather(list(wanted)) if wanted else {}
-    retry = [k for k, (below, vals) in found.items()
-             if not (below <= wanted[k][4] and below + len(vals) > wanted[k][5])]
-    if retry:
-        for k in retry:
-            c = k[0]
-            wanted[k] = (first[f"{c}__min"], first[f"{c}__max"]) + wanted[k][2:]
-        found.update(gather(retry))
-    out: dict[str, list[float | None]] = {}
-    for c in cols:
-        if not first[f"{c}__n"]:
-            out[c] = [None] * len(probs)
-            continue
-        res = []
-        for i in range(len(probs)):
-            _, _, _, pos, k0, k1 = wanted[(c, i)]
-            below, vals = found[(c, i)]
-            v0 = vals[k0 - below]
-            v1 = vals[k1 - below]
-            res.append(v0 + (v1 - v0) * (pos - k0))
-        out[c] = res
-    return out
+        aggs.append(F.struct(
+            F.count(x).alias("n"), F.min(x).alias("min"), F.max(x).alias("max"),
+            F.percentile_approx(x, [max(0.0, p - margin) for p in probs], APPROX_ACCURACY).alias("lo"),
+            F.percentile_approx(x, [min(1.0, p + margin) for p in probs], APPROX_ACCURACY).alias("hi"),
+        ).alias(c))
+    known = df.agg(*aggs).first()
+    wanted = {(c, i): (known[c]["n"] - 1) * p for c in cols if known[c]["n"] for i, p in enumerate(probs)}
+    bounds = {
+        (c, i): (known[c]["lo"][i] if probs[i] > margin else known[c]["min"], known[c]["hi"][i] if probs[i] < 1 - margin else known[c]["max"])
+        for c, i in wanted
+    }
+    found = _order_statistics(df, wanted, bounds)
+    missed = {key: pos for key, pos in wanted.items() if key not in found}
+    if missed:
+        found |= _order_statistics(df, missed, {key: (known[key[0]]["min"], known[key[0]]["max"]) for key in missed})
+    return {c: [found.get((c, i)) for i in range(len(probs))] for c in cols}
+
+
+def _order_statistics(df: DataFrame, wanted: dict, bounds: dict) -> dict[tuple[str, int], float]:
+    """The interpolated value at each position of ``wanted`` that lies within its bounds."""
+    keys = list(wanted)
+    if not keys:
+        return {}
+    values = [F.col(c).cast("double") for c, _ in keys]
+    below = df.agg(*(F.count_if(x < bounds[key][0]).alias(f"b{j}") for j, (key, x) in enumerate(zip(keys, values)))).first()
+    inside = F.array_compact(F.array(*(
+        F.when(x.between(*bounds[key]), F.struct(F.lit(j).alias("key"), x.alias("x"))) for j, (key, x) in enumerate(zip(keys, values)))))
+    counts = df.select(F.explode(inside).alias("v")).groupBy("v.key", "v.x").agg(F.count(F.lit(1)).alias("n")).persist()
+    first = [math.floor(wanted[key]) - below[j] for j, key in enumerate(keys)]
+    start = F.get(F.array(*map(F.lit, first)), F.col("key"))
+    placed = running_totals(counts, ["key"], "x", ["n"])
+    near = placed.filter((F.col("n__below") <= start + 1) & (F.col("n__below") + F.col("n") > start)).collect()
+    counts.unpersist()
+    found = {}
+    for j, key in enumerate(keys):
+        part = wanted[key] - math.floor(wanted[key])
+        at = {k: r["x"] for r in near if r["key"] == j for k in (first[j], first[j] + 1) if r["n__below"] <= k < r["n__below"] + r["n"]}
+        if first[j] in at and (part == 0 or first[j] + 1 in at):
+            found[key] = at[first[j]] + (at.get(first[j] + 1, at[first[j]]) - at[first[j]]) * part
+    return found
 
 
 def fit_robust(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -145,13 +145,9 @@ def time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderstatus", "o_orderpriority")
-    status = feat.category_vocabulary(orders, "o_orderstatus")
-    priority = feat.category_vocabulary(orders, "o_orderpriority")
-    return orders.select(
-        "o_orderkey",
-        feat.one_hot_vocabulary("o_orderstatus", status).alias("status_onehot"),
-        feat.one_hot_vocabulary("o_orderpriority", priority).alias("priority_onehot"),
-    )
+    coded = feat.one_hot_factor(orders, "o_orderstatus", "status_onehot")
+    coded = feat.one_hot_factor(coded, "o_orderpriority", "priority_onehot")
+    return coded.select("o_orderkey", "status_onehot", "priority_onehot")
 
 
 def tag_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +159,7 @@ def tag_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_compact(F.array(F.concat(F.lit("lang:"), F.col("lang")),
                                 F.concat(F.lit("source:"), F.col("source")))).alias("tags"),
     )
-    vocab = [r[0] for r in tagged.select(F.explode("tags").alias("t")).distinct().orderBy("t")
-             .limit(feat.MAX_CATEGORIES + 1).collect()]
-    if len(vocab) > feat.MAX_CATEGORIES:
-        raise ValueError("tag vocabulary is unbounded")
+    vocab = [r[0] for r in tagged.select(F.explode("tags").alias("t")).distinct().orderBy("t").collect()]
     out = feat.tag_indicators(tagged, "tags", vocab, prefix="")
     renamed = {v: "tag_" + "".join(ch if ch.isalnum() else "_" for ch in v) for v in vocab}
     return out.withColumnsRenamed(renamed)

@@ -216,9 +216,9 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return centred.select("t_id", F.array(*[linear.margin(FEATURES, comp) for comp in comps]).alias("components"))
 
 
-def kmeans_two(spark: SparkSession, data_dir: str, seed: int = 42, max_refine: int = 50) -> DataFrame:
+def kmeans_two(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Two-cluster k-means: MLlib's k-means|| and Lloyd iterations, then Lloyd
-    refinement passes (grouped means) until assignments are a fixed point."""
+    refinement passes (grouped means) until no row changes its cluster."""
     train, _, _ = load_imputed(spark, data_dir, with_score=False)
     data = persist(VectorAssembler(inputCols=FEATURES, outputCol="v").transform(train).select("row_id", "v", *FEATURES))
     model = KMeans(k=2, seed=seed, maxIter=200, tol=0.0, featuresCol="v").fit(data)
@@ -232,15 +232,17 @@ def kmeans_two(spark: SparkSession, data_dir: str, seed: int = 42, max_refine: i
             d1 = d1 + F.pow(F.col(f) - F.lit(float(cs[1][j])), 2)
         return F.when(d1 < d0, F.lit(1)).otherwise(F.lit(0))
 
-    for _ in range(max_refine):
-        rows = data.groupBy(assign(centers).alias("k")).agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
+    last = F.lit(-1)
+    while True:
+        now = assign(centers)
+        rows = data.groupBy(now.alias("k")).agg(F.count_if(now != last).alias("moved"), *[F.avg(f).alias(f) for f in FEATURES]).collect()
+        if not any(r["moved"] for r in rows):
+            break
+        last = now
         new = list(centers)
         for r in rows:
             new[r["k"]] = np.array([r[f] for f in FEATURES], dtype=float)
-        moved = max(float(np.max(np.abs(a - b))) for a, b in zip(new, centers))
         centers = new
-        if moved == 0.0:
-            break
     if centers[1][0] < centers[0][0]:
         centers = [centers[1], centers[0]]
     out = data.select("row_id", assign(centers).alias("cluster"))
