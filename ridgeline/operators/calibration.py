@@ -8,11 +8,67 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators import linear
+from ridgeline.session import ship_package
+
+
+def sigmoid_map(f: np.ndarray, y: np.ndarray) -> tuple[float, float] | None:
+    """(A, B) of Platt's map for scores held in memory, or None if it cannot be fitted.
+
+    The targets are those of ``fit_sigmoid``. Damped Newton steps go on until no
+    step lowers the loss any more. A single class or a single score has no map.
+    """
+    positive = y == 1
+    p, n = int(positive.sum()), int((~positive).sum())
+    if not p or not n or f.min() == f.max():
+        return None
+    centre, spread = f.mean(), f.std()
+    x = np.column_stack([(f - centre) / spread, np.ones(len(f))])
+    t = np.where(positive, (p + 1) / (p + 2), 1 / (n + 2))
+
+    def loss(w: np.ndarray) -> float:
+        m = x @ w
+        return float((np.logaddexp(0, m) - t * m).sum())
+
+    w = np.array([0.0, np.log((p + 1) / (n + 1))])
+    now = loss(w)
+    while True:
+        q = 1 / (1 + np.exp(-(x @ w)))
+        step = np.linalg.lstsq(x.T @ (x * (q * (1 - q))[:, None]), x.T @ (q - t), rcond=None)[0]
+        size = 1.0
+        while size > 1e-10 and not loss(w - size * step) < now:
+            size /= 2
+        if size <= 1e-10:
+            break
+        w = w - size * step
+        now = loss(w)
+    a, b = -w[0] / spread, -(w[1] - w[0] * centre / spread)
+    return (float(a), float(b)) if np.isfinite(a) and np.isfinite(b) else None
+
+
+def chunk_sigmoids(chunked: DataFrame, score: str, label: str) -> DataFrame:
+    """(chunk_id, a, b, positives, negatives): Platt's map of each chunk, fitted inside the chunk's task.
+
+    Rows with a null score are skipped. A chunk without a map has null ``a`` and ``b``.
+    """
+    ship_package(chunked.sparkSession)
+
+    def fit(chunk: pd.DataFrame) -> pd.DataFrame:
+        known = chunk[chunk["f"].notna()].sort_values(["f", "y"])
+        y = known["y"].to_numpy()
+        a, b = sigmoid_map(known["f"].to_numpy(), y) or (None, None) if len(y) else (None, None)
+        return pd.DataFrame({
+            "chunk_id": [chunk["chunk_id"].iloc[0]], "a": [a], "b": [b], "positives": [int((y == 1).sum())], "negatives": [int((y != 1).sum())],
+        })
+
+    rows = chunked.select("chunk_id", F.col(score).cast("double").alias("f"), F.col(label).alias("y"))
+    return rows.groupBy("chunk_id").applyInPandas(fit, "chunk_id bigint, a double, b double, positives bigint, negatives bigint")
 
 
 def fit_sigmoid(df: DataFrame, group_cols: Sequence[str], score: str, label: str) -> dict[tuple, tuple]:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import hash_uniform
 from ridgeline.functions.probability import binary_log_loss_term
-from ridgeline.operators import calibration, linear, metrics, naive_bayes, ranking, scaling, selection, splits, trees
+from ridgeline.operators import calibration, chunk_members, linear, metrics, naive_bayes, ranking, scaling, selection, splits, trees
 from ridgeline.operators.ensemble import hard_vote_columns, soft_vote_columns
 from ridgeline.plans.models import fit_logistic, grid_search, load_imputed
-from ridgeline.session import persist
+from ridgeline.session import cut_lineage, persist
 from ridgeline.sources import files
 from ridgeline.sources.tables import FEATURES, read_distinct
 
@@ -27,10 +27,7 @@ SUCCESS_LOG_LOSS = 0.69
 def sigmoid_calibration(spark: SparkSession, data_dir: str, size: int = 15_000) -> DataFrame:
     """Per chunk, Platt's map of the stand-in score feature1 to the target."""
     train = read_distinct(spark, data_dir, "train_rows").select("row_id", "feature1", "target")
-    chunked = persist(splits.chunk_assign(train, "row_id", size))
-    fits = calibration.fit_sigmoid(chunked, ["chunk_id"], "feature1", "target")
-    rows = [(k[0], a, b, p, n) for k, (a, b, p, n, _) in sorted(fits.items())]
-    return spark.createDataFrame(rows, "chunk_id bigint, a double, b double, positives bigint, negatives bigint")
+    return calibration.chunk_sigmoids(splits.chunk_assign(train, "row_id", size), "feature1", "target")
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,59 +35,15 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.isotonic_fit(train, "feature1", "target")
 
 
-def chunk_members(train: DataFrame, size: int, seed: int = 42) -> tuple[list, dict]:
-    """Fit one calibrated Gaussian NB member per chunk of ``size`` rows.
-
-    ``train`` holds distinct rows with imputed features. Returns (member
-    rows, member arrays); see ``fit_chunk_members``."""
-    members, prow = fit_chunk_members(splits.chunk_assign(train, "row_id", size), seed)
-    return members, naive_bayes.member_arrays(prow, len(FEATURES))
-
-
-def fit_chunk_members(chunked: DataFrame, seed: int = 42) -> tuple[list, list]:
-    """Members for rows that already carry ``chunk_id``. Each chunk is split
-    68/17/15 (train / calibrate / test); the member is fitted on its train
-    part, its sigmoid map on its calibrate part (kept raw and flagged when
-    the map cannot be fitted), and its test log loss is recorded. Returns
-    (member dicts, Gaussian parameter rows), both in chunk order."""
-    parted = persist(splits.three_way_split(chunked, "row_id", seed))
-    params = persist(naive_bayes.fit_gaussian(parted.filter(F.col("part") == "train"), FEATURES, "target",
-                                              group_cols=["chunk_id"]))
-    held = parted.filter(F.col("part") != "train")
-    scored = persist(naive_bayes.score_gaussian(held, params, FEATURES, group_cols=["chunk_id"], out="f"))
-    fits = calibration.fit_sigmoid(scored.filter(F.col("part") == "calibrate"), ["chunk_id"], "f", "target")
-    ab = chunked.sparkSession.createDataFrame(
-        [(k[0], v[0], v[1], v[4]) for k, v in fits.items()], "chunk_id bigint, a double, b double, calibrated boolean")
-    test = scored.filter(F.col("part") == "test").join(F.broadcast(ab), ["chunk_id"], "left").withColumn(
-        "p", calibration.calibrated_or_raw(F.col("f"), F.col("a"), F.col("b")))
-    losses = {r["chunk_id"]: (r["ll"], r["n"]) for r in test.groupBy("chunk_id").agg(
-        metrics.log_loss("target", "p").alias("ll"), F.count(F.lit(1)).alias("n")).collect()}
-    prow = sorted(params.collect(), key=lambda r: r["chunk_id"])
-    members = []
-    for r in prow:
-        cid = r["chunk_id"]
-        a, b, _, _, ok = fits.get((cid,), (None, None, 0, 0, False))
-        members.append({"chunk_id": cid, "a": a, "b": b, "calibrated": ok,
-                        "test_log_loss": losses.get(cid, (None, 0))[0]})
-    return members, prow
-
-
-def vote_members(df: DataFrame, id_col: str, members: list, arrays: dict) -> DataFrame:
-    p1 = naive_bayes.score_members_mean(df, id_col, FEATURES, arrays, [m["a"] for m in members],
-                                        [m["b"] for m in members])
-    return p1.select(id_col, (F.lit(1.0) - F.col("p1")).alias("p0"), "p1")
-
-
 def chunk_calibrated_ensemble(spark: SparkSession, data_dir: str, size: int = 15_000,
                               out_dir: str | None = None) -> DataFrame:
+    """Mean probability of one calibrated naive Bayes member per chunk of training rows."""
     train, score, _ = load_imputed(spark, data_dir)
-    members, arrays = chunk_members(train, size)
-    result = vote_members(score, "t_id", members, arrays)
+    members = cut_lineage(chunk_members.fit_members(splits.chunk_assign(train, "row_id", size), FEATURES))
+    result = chunk_members.mean_vote(score, members, FEATURES)
     if out_dir:
         files.write_class_probabilities(result, os.path.join(out_dir, "class_probabilities"))
-        spark.createDataFrame([(m["chunk_id"], m["calibrated"], m["test_log_loss"]) for m in members],
-                              "chunk_id bigint, calibrated boolean, test_log_loss double").write.mode(
-            "overwrite").parquet(os.path.join(out_dir, "members"))
+        members.select("chunk_id", "calibrated", "test_log_loss").write.mode("overwrite").parquet(os.path.join(out_dir, "members"))
     return result
 
 

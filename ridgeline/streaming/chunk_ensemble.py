@@ -24,36 +24,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ridgeline.operators import naive_bayes, scaling, splits
-from ridgeline.plans.ensembles import fit_chunk_members, vote_members
-from ridgeline.session import scratch_path
+from ridgeline.operators import scaling, splits
+from ridgeline.operators.chunk_members import MEMBER_SCHEMA, fit_members, mean_vote
+from ridgeline.session import cut_lineage, persist, scratch_path
 from ridgeline.sources import files
 from ridgeline.sources.tables import FEATURES, SCHEMAS, distinct_rows, read_distinct, table_path
 
-MEMBER_FIELDS = [
-    T.StructField("chunk_id", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("fingerprint", T.LongType()),
-    T.StructField("a", T.DoubleType()),
-    T.StructField("b", T.DoubleType()),
-    T.StructField("calibrated", T.BooleanType()),
-    T.StructField("test_log_loss", T.DoubleType()),
-]
-
-
-def _param_fields() -> list[T.StructField]:
-    out = []
-    for c in (0, 1):
-        out.append(T.StructField(f"prior_{c}", T.DoubleType()))
-        for j in range(len(FEATURES)):
-            out.append(T.StructField(f"mean_{c}_{j}", T.DoubleType()))
-            out.append(T.StructField(f"var_{c}_{j}", T.DoubleType()))
-    return out
-
-
-MEMBER_SCHEMA = T.StructType(MEMBER_FIELDS + _param_fields())
+#: A member with the row count and the fingerprint of the chunk it was fitted on.
+STATE_SCHEMA = f"{MEMBER_SCHEMA}, rows bigint, fingerprint bigint"
 
 
 class ChunkEnsembleState:
@@ -69,17 +48,15 @@ class ChunkEnsembleState:
         self.checkpoint = os.path.join(root, "checkpoint")
 
     def current_members(self) -> DataFrame:
-        try:
-            version = self.spark.read.text(self.current).first()
-        except Exception:
-            version = None
-        if version is None:
-            return self.spark.createDataFrame([], MEMBER_SCHEMA)
-        return self.spark.read.schema(MEMBER_SCHEMA).parquet(os.path.join(self.members, version[0]))
-
-    def commit(self, members: DataFrame, batch_id: int) -> None:
-        version = f"v{batch_id:010d}"
-        members.write.mode("overwrite").parquet(os.path.join(self.members, version))
+        if not _exists(self.spark, os.path.join(self.current, "_SUCCESS")):
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        version = self.spark.read.text(self.current).first()[0]
+        return self.spark.read.schema(STATE_SCHEMA).parquet(os.path.join(self.members, version))
+
+    def commit(self, members: DataFrame) -> None:
+        """Write a new version, then point to it; a replayed batch never writes over the version it reads."""
+        version = uuid.uuid4().hex
+        members.write.parquet(os.path.join(self.members, version))
         self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
             self.current)
 
@@ -88,41 +65,37 @@ class ChunkEnsembleState:
         return distinct_rows(seen, "train_rows").select("row_id", *FEATURES, "target")
 
 
-def refit_changed_chunks(state: ChunkEnsembleState, batch_id: int, size: int, seed: int) -> int:
-    """Refit the members of chunks whose rows changed; returns how many."""
-    spark = state.spark
+def refit_changed_chunks(state: ChunkEnsembleState, size: int, seed: int) -> None:
+    """Refit the members of chunks whose imputed rows changed and keep all others."""
     rows = state.distinct_rows()
     means = scaling.fit_means(rows, FEATURES)
-    chunked = splits.chunk_assign(scaling.impute(rows, FEATURES, means), "row_id", size)
+    chunked = persist(splits.chunk_assign(scaling.impute(rows, FEATURES, means), "row_id", size))
     prints = chunked.groupBy("chunk_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.bit_xor(F.xxhash64("row_id", *FEATURES, "target")).alias("fingerprint"))
     previous = state.current_members()
-    changed = prints.join(previous.select("chunk_id", "rows", "fingerprint"), ["chunk_id", "rows", "fingerprint"],
-                          "left_anti")
-    changed_prints = {r["chunk_id"]: (r["rows"], r["fingerprint"]) for r in changed.collect()}
-    if not changed_prints:
-        return 0
-    ids = spark.createDataFrame([(k,) for k in changed_prints], "chunk_id bigint")
-    members, params = fit_chunk_members(chunked.join(F.broadcast(ids), ["chunk_id"], "left_semi"), seed)
-    by_chunk = {r["chunk_id"]: r for r in params}
-    new_rows = []
-    for m in members:
-        p = by_chunk[m["chunk_id"]]
-        n, fp = changed_prints[m["chunk_id"]]
-        new_rows.append((m["chunk_id"], n, fp, m["a"], m["b"], bool(m["calibrated"]), m["test_log_loss"],
-                         *[float(p[f.name]) for f in _param_fields()]))
-    fresh = spark.createDataFrame(new_rows, MEMBER_SCHEMA)
-    kept = previous.join(F.broadcast(ids), ["chunk_id"], "left_anti")
-    state.commit(kept.unionByName(fresh), batch_id)
-    return len(new_rows)
+    known = ["chunk_id", "rows", "fingerprint"]
+    changed = cut_lineage(prints.join(previous.select(*known), known, "left_anti"))
+    if not changed.isEmpty():
+        fresh = fit_members(chunked.join(changed.select("chunk_id"), "chunk_id", "left_semi"), FEATURES, seed=seed)
+        kept = previous.join(changed, "chunk_id", "left_anti")
+        state.commit(kept.unionByName(fresh.join(changed, "chunk_id")))
+    chunked.unpersist()
+
+
+def _path(spark: SparkSession, path: str):
+    """The cluster's file system and ``path`` on it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _path(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _path(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
@@ -140,7 +113,7 @@ def run_stream(spark: SparkSession, data_dir: str, state: ChunkEnsembleState, si
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(state.rows)
-        refit_changed_chunks(state, batch_id, size, seed)
+        refit_changed_chunks(state, size, seed)
 
     query = (
         source.writeStream.foreachBatch(upsert)
@@ -157,9 +130,7 @@ def score_with_members(spark: SparkSession, data_dir: str, state: ChunkEnsembleS
     rows = state.distinct_rows()
     means = scaling.fit_means(rows, FEATURES)
     score = scaling.impute(read_distinct(spark, data_dir, "score_rows").select("t_id", *FEATURES), FEATURES, means)
-    prow = sorted(state.current_members().collect(), key=lambda r: r["chunk_id"])
-    members = [{"chunk_id": r["chunk_id"], "a": r["a"], "b": r["b"]} for r in prow]
-    return vote_members(score, "t_id", members, naive_bayes.member_arrays(prow, len(FEATURES)))
+    return mean_vote(score, state.current_members(), FEATURES)
 
 
 def chunk_ensemble_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 1000,
