@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators import linear, metrics, naive_bayes, scaling, selection, splits
+from ridgeline.operators import linear, metrics, naive_bayes, neighbours, scaling, selection, splits
 from ridgeline.session import persist
 from ridgeline.sources.tables import FEATURES, read_distinct
 
@@ -249,3 +249,39 @@ def kmeans_two(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     center_arr = F.when(F.col("cluster") == 0, F.array(*[F.lit(float(v)) for v in centers[0]])).otherwise(
         F.array(*[F.lit(float(v)) for v in centers[1]]))
     return out.select("row_id", F.col("cluster").cast("int"), center_arr.alias("center"))
+
+
+def _neighbour_share(spark: SparkSession, data_dir: str, labelled_rows: int) -> DataFrame:
+    train, score, _ = load_imputed(spark, data_dir)
+    found = neighbours.neighbour_labels(score, train, FEATURES, most=labelled_rows)
+    share = F.aggregate("labels", F.lit(0.0), lambda total, x: total + x) / F.size("labels")
+    return found.select("t_id", F.get("labels", F.lit(0)).cast("int").alias("pred_k1"), share.alias("share_k5"))
+
+
+def knn_classify(spark: SparkSession, data_dir: str, labelled_rows: int = neighbours.LABELLED_ROWS) -> DataFrame:
+    """Label of the nearest training row, and majority and positive share of the nearest five.
+
+    A tied vote gives 0. ``labelled_rows`` bounds the training rows that are searched.
+    """
+    found = _neighbour_share(spark, data_dir, labelled_rows)
+    return found.select("t_id", "pred_k1", (F.col("share_k5") > 0.5).cast("int").alias("pred_k5"), "share_k5")
+
+
+def knn_regress(spark: SparkSession, data_dir: str, labelled_rows: int = neighbours.LABELLED_ROWS) -> DataFrame:
+    """Mean target of the five nearest training rows; ``labelled_rows`` bounds those that are searched."""
+    return _neighbour_share(spark, data_dir, labelled_rows).select("t_id", F.col("share_k5").alias("prediction"))
+
+
+#: Exact neighbours by comparing every scoring row with every training row.
+KNN_CLASSIFY_SQL = f"""
+WITH train AS (SELECT DISTINCT ON (row_id) row_id, target, {", ".join(FEATURES)} FROM train_rows ORDER BY row_id),
+means AS (SELECT {", ".join(f"avg({f}) AS {f}" for f in FEATURES)} FROM train),
+t AS (SELECT row_id, target, {", ".join(f"coalesce(train.{f}, means.{f}) AS {f}" for f in FEATURES)} FROM train, means),
+s AS (SELECT DISTINCT ON (t_id) t_id, {", ".join(f"coalesce(score_rows.{f}, means.{f}) AS {f}" for f in FEATURES)}
+      FROM score_rows, means ORDER BY t_id),
+ranked AS (
+    SELECT t_id, target, row_number() OVER (PARTITION BY t_id ORDER BY {" + ".join(f"(s.{f} - t.{f}) ** 2" for f in FEATURES)}, row_id) AS r
+    FROM s, t QUALIFY r <= 5)
+SELECT t_id, CAST(max(target) FILTER (r = 1) AS INTEGER) AS pred_k1, CAST(avg(target) > 0.5 AS INTEGER) AS pred_k5, avg(target) AS share_k5
+FROM ranked GROUP BY t_id
+"""
