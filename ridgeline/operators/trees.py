@@ -3,25 +3,29 @@ regression trees, with a partitioning that depends only on the row keys so a
 fixed seed gives the same model on any input layout.
 
 MLlib bins each feature (``max_bins`` candidate splits) and caps depth at 30;
-"fully grown" therefore means depth 30 with single-row leaves allowed. Its
-boosting starts from the first tree rather than the base-rate log odds and
-uses MLlib's logistic loss; results are close to, not equal to, other
-libraries.
+"fully grown" therefore means depth 30 with single-row leaves allowed.
+Boosted classifiers add up MLlib regression trees, starting from the base-rate
+log odds.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.session import cut_lineage, persist
+
 ROWS_PER_PARTITION = 200_000
+#: Boosting steps between two checkpoints of the rows.
+LINEAGE_STEPS = 10
 
 
 def keyed_layout(df: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
@@ -49,12 +53,59 @@ def fit_forest(train: DataFrame, cols: Sequence[str], label: str, key: str, num_
     return clf.fit(data.withColumn(label, F.col(label).cast("double")))
 
 
+@dataclass
+class BoostedTrees:
+    """Regression trees whose scaled outputs add up to the log odds of class 1."""
+
+    start: float
+    rate: float
+    trees: list
+
+    def add_log_odds(self, df: DataFrame, out: str = "log_odds") -> DataFrame:
+        """``df``, which has a vector column ``features``, with the summed outputs."""
+        df = df.withColumn(out, F.lit(self.start))
+        for tree in self.trees:
+            df = _stepped(tree, df, out, self.rate)
+        return df
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with the class probabilities as a vector, like a fitted MLlib classifier."""
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds")))
+        return self.add_log_odds(df).withColumn("probability", array_to_vector(F.array(1 - p, p))).drop("log_odds")
+
+
+def _stepped(tree, df: DataFrame, log_odds: str, rate: float) -> DataFrame:
+    kept = [c for c in df.columns if c != log_odds]
+    return tree.transform(df).select(*kept, (F.col(log_odds) + rate * F.col("step")).alias(log_odds))
+
+
 def fit_boosted(train: DataFrame, cols: Sequence[str], label: str, key: str, iterations: int = 100,
-                depth: int = 3, rate: float = 0.1, seed: int = 42):
-    data = assemble(keyed_layout(train, key), cols)
-    clf = GBTClassifier(featuresCol="features", labelCol=label, maxIter=iterations, maxDepth=depth,
-                        stepSize=rate, lossType="logistic", seed=seed, subsamplingRate=1.0)
-    return clf.fit(data.withColumn(label, F.col(label).cast("double")))
+                depth: int = 3, rate: float = 0.1, seed: int = 42) -> BoostedTrees:
+    """Gradient boosting on the logistic loss, from the base-rate log odds on.
+
+    Each tree is an MLlib regression tree on the Newton step of every row: the
+    residual over ``p (1 - p)``, weighted by ``p (1 - p)``. Both classes must occur.
+    """
+    rows = assemble(keyed_layout(train, key), cols).select("features", F.col(label).cast("double").alias("y"))
+    base = rows.agg(F.avg("y")).first()[0]
+    model = BoostedTrees(math.log(base / (1 - base)), rate, [])
+    state = persist(rows.withColumn("log_odds", F.lit(model.start)))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds")))
+    weight = F.greatest(p * (1 - p), F.lit(1e-12))
+    learner = DecisionTreeRegressor(featuresCol="features", labelCol="residual", weightCol="weight", predictionCol="step",
+                                    maxDepth=depth, seed=seed)
+    used = None
+    for number in range(1, iterations + 1):
+        tree = learner.fit(state.withColumn("weight", weight).withColumn("residual", (F.col("y") - p) / weight))
+        model.trees.append(tree)
+        if used is not None:
+            used.unpersist()
+        moved = _stepped(tree, state, "log_odds", rate)
+        used, state = state, cut_lineage(moved) if number % LINEAGE_STEPS == 0 else persist(moved)
+    if used is not None:
+        used.unpersist()
+    state.unpersist()
+    return model
 
 
 def positive_probability(model, df: DataFrame, cols: Sequence[str], out: str = "probability") -> DataFrame:

@@ -10,6 +10,8 @@ erosion 4, dilation 10, region box limits 475 / 40 / 472) and are parameters.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -416,26 +418,28 @@ def _fold_predictions(rows: DataFrame, folds: int, seed: int) -> DataFrame:
 
     label_counts = {(r["fold"], r["cancer"]): r["n"] for r in
                     rows.groupBy("fold", "cancer").agg(F.count(F.lit(1)).alias("n")).collect()}
-    present = sorted({f for f, _ in label_counts})
-    out = None
-    for f in present:
-        fit = rows.filter(F.col("fold") != f)
-        held = rows.filter(F.col("fold") == f)
-        fit_classes = sorted({c for (g, c), n in label_counts.items() if g != f and n > 0})
-        for name in ("forest", "boosted"):
-            if not fit_classes:
-                continue
-            if len(fit_classes) == 1:
-                scored = held.withColumn("probability", F.lit(float(fit_classes[0])))
-            elif name == "forest":
+
+    def predicted(fold: int, name: str) -> DataFrame | None:
+        fit = rows.filter(F.col("fold") != fold)
+        held = rows.filter(F.col("fold") == fold)
+        fit_classes = sorted({c for (g, c), n in label_counts.items() if g != fold and n > 0})
+        if not fit_classes:
+            return None
+        if len(fit_classes) == 1:
+            scored = held.withColumn("probability", F.lit(float(fit_classes[0])))
+        else:
+            if name == "forest":
                 model = trees.fit_forest(fit, PATIENT_FEATURES, "cancer", "patient_id", num_trees=100, seed=seed)
-                scored = trees.positive_probability(model, held, PATIENT_FEATURES)
             else:
                 model = trees.fit_boosted(fit, PATIENT_FEATURES, "cancer", "patient_id", seed=seed)
-                scored = trees.positive_probability(model, held, PATIENT_FEATURES)
-            part = scored.select("patient_id", "cancer", F.lit(name).alias("model"), "probability")
-            out = part if out is None else out.unionByName(part)
-    return out
+            scored = trees.positive_probability(model, held, PATIENT_FEATURES)
+        return scored.select("patient_id", "cancer", F.lit(name).alias("model"), "probability")
+
+    # The fits are independent and made of many small jobs, so they run side by side.
+    fits = [(fold, name) for fold in sorted({f for f, _ in label_counts}) for name in ("forest", "boosted")]
+    with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
+        parts = [part for part in pool.map(lambda fit: predicted(*fit), fits) if part is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def patient_classify(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
