@@ -233,8 +233,8 @@ def train_and_submit(spark: SparkSession, data_dir: str, scaler: str | None = No
     w = fit_logistic(fit_data, c=c, weight_col=weight_col)
     result = linear.predict_logistic(score, FEATURES, w).select("t_id", "probability")
     if out_dir:
-        split = persist(splits.holdout_fraction(train, ["row_id"], 0.25, seed))
-        wq = fit_logistic(split.filter(F.col("split") == "train"), c=c)
+        split = persist(splits.holdout_fraction(fit_data, ["row_id"], 0.25, seed))
+        wq = fit_logistic(split.filter(F.col("split") == "train"), c=c, weight_col=weight_col)
         check = linear.predict_logistic(split.filter(F.col("split") == "holdout"), FEATURES, wq)
         ll = check.agg(metrics.log_loss("target", "probability")).first()[0]
         if ll < SUCCESS_LOG_LOSS:
