@@ -150,7 +150,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Null and empty texts stay as they are. ``key`` is the secret that selects the
     permutation; the same key gives the same pseudonyms in every run.
     """
-    for pattern, hint in ((_EMAIL, "@"), (_NUMBERS, r"[0-9]{3}|[0-9]\.[0-9]")):
+    for pattern, hint in ((_EMAIL, "@"), (_NUMBERS, "[0-9]")):
         column = F.col(text)
         found = F.transform(F.regexp_extract_all(column, F.lit(pattern), F.lit(0)), lambda x: pseudonym(x, key))
         woven = F.zip_with(F.split(column, pattern, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
