@@ -4,7 +4,7 @@ Each stage takes (spark, docs, sf_dir) and returns a DataFrame that is written a
 Parquet and read again as the next stage's documents:
 
 1. toxicity: documents predicted to be toxic go.
-2. near_duplicates: one document of each group of near copies stays.
+2. near_duplicates: one document of each group of near copies (similarity 0.80 or more) stays.
 3. decontamination: documents that hold benchmark passages go.
 4. personal_data: personal data becomes linked pseudonyms.
 5. packing: what is left is packed into training sequences.
@@ -31,7 +31,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return without(docs, near_duplicates(docs).filter("not kept"))
+    return without(docs, near_duplicates(docs, percent=80).filter("not kept"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Near-duplicate texts by MinHash over word shingles.
 
-A text's set holds its distinct shingles of ``WORDS`` words. 320 universal hash
-functions give 320 minima; 40 bands of 8 minima put texts into buckets. Two texts
-at the similarity of 0.85 miss every common bucket with a chance of 3 in a
-million, and unrelated ones that share a passage rarely meet.
+A text's set holds its distinct shingles of ``WORDS`` words. Universal hash
+functions give its minima, and bands of 8 minima put texts into buckets. There are
+as many bands as it takes for two texts at the threshold to miss every common
+bucket with a chance of at most 3 in a million: 40 at a similarity of 0.85, 70 at
+0.80. Unrelated texts that share a passage rarely meet.
 
 Texts with equal sets are one text from the start. Buckets are followed as stars
 (each text to the smallest id in its bucket), never as pairs. That joins whatever
@@ -14,7 +15,9 @@ never inferred. Groups of any size are dealt out in blocks that all meet.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -28,7 +31,10 @@ from ridgeline.llm.texts import space_words, small, utf8_texts
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 WORDS = 5
+#: Fewest bands, and minima in each.
 BANDS, ROWS = 40, 8
+#: Chance that a pair at the threshold shares no bucket.
+MISSED = 3e-6
 #: Links need ``100 * shared >= PERCENT * union``.
 PERCENT = 85
 #: Estimates this far below the threshold (5 standard deviations) are still confirmed on full sets.
@@ -38,15 +44,27 @@ BLOCK_SHINGLES = 400_000
 #: Up to this many candidates go to every task that reads texts; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
-_rng = np.random.default_rng(20_000)
-_FACTORS = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_OFFSETS = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
-_BAND_FACTORS = _rng.integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
-_BAND_OFFSETS = _rng.integers(0, 2**63, BANDS, dtype=np.uint64)
-_BYTES = _rng.integers(0, 2**63, 256, dtype=np.uint64)
+_BYTES = np.random.default_rng(20_001).integers(0, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
+def band_count(percent: int) -> int:
+    """Bands that pairs with a similarity of ``percent`` per cent miss with a chance of at most ``MISSED``."""
+    if percent >= 100:
+        return BANDS
+    return max(BANDS, math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** ROWS))))
+
+
+@cache
+def _functions(bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Factors and offsets of the hash functions, then those of the band keys."""
+    rng = np.random.default_rng(20_000)
+    factors = rng.integers(0, 2**32, bands * ROWS, dtype=np.uint32) | np.uint32(1)
+    offsets = rng.integers(0, 2**32, bands * ROWS, dtype=np.uint32)
+    band_factors = rng.integers(0, 2**63, (bands, ROWS), dtype=np.uint64) | np.uint64(1)
+    return factors, offsets, band_factors, rng.integers(0, 2**63, bands, dtype=np.uint64)
+
+
 class _Powers:
     """Powers of an odd base and of its inverse, modulo 2^64, as far as texts have needed them."""
 
@@ -87,34 +105,39 @@ def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
     return np.unique(_mixed((sums[ends] - sums[starts]) * _powers.down[starts]))
 
 
-def minima(hashes: np.ndarray) -> np.ndarray:
+def minima(hashes: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """The least value of each universal hash function over a set that is not empty."""
-    low = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
+    factors, offsets, _, _ = _functions(bands)
+    low = np.full(len(factors), 2**32 - 1, np.uint32)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), 256):
-        np.minimum(low, (short[start : start + 256, None] * _FACTORS + _OFFSETS).min(axis=0), out=low)
+        np.minimum(low, (short[start : start + 256, None] * factors + offsets).min(axis=0), out=low)
     return low
 
 
 def _bands(low: np.ndarray) -> np.ndarray:
-    keys = (low.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
-    return _mixed(keys + _BAND_OFFSETS).view(np.int64)
+    _, _, factors, offsets = _functions(len(low) // ROWS)
+    keys = (low.reshape(-1, ROWS).astype(np.uint64) * factors).sum(axis=1, dtype=np.uint64)
+    return _mixed(keys + offsets).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small(batches):
-        sizes, digests, bands = [], [], []
-        for text in utf8_texts(batch.column(1)):
-            found = shingles(text)
-            sizes.append(len(found))
-            digests.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            bands.append(_bands(minima(found)) if len(found) else np.empty(0, np.int64))
-        offsets = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
-        keys = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *bands]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), keys],
-            ["id", "n_shingles", "digest", "bands"],
-        )
+def _signatures(n_bands: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            sizes, digests, bands = [], [], []
+            for text in utf8_texts(batch.column(1)):
+                found = shingles(text)
+                sizes.append(len(found))
+                digests.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+                bands.append(_bands(minima(found, n_bands)) if len(found) else np.empty(0, np.int64))
+            offsets = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
+            keys = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *bands]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), keys],
+                ["id", "n_shingles", "digest", "bands"],
+            )
+
+    return run
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +151,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _confirmed(percent: int):
     """Links that join the texts of a task into their linked groups, each confirmed on full sets."""
+    n_bands = band_count(percent)
 
     def linked(a: np.ndarray, b: np.ndarray) -> bool:
         if len(a) > len(b):
@@ -144,7 +168,7 @@ def _confirmed(percent: int):
                 continue
             side = table["side"].to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-            low = np.array([minima(s) for s in sets])
+            low = np.array([minima(s, n_bands) for s in sets])
             root = np.arange(len(ids))
             links = []
             for i in range(len(ids) - 1):
@@ -165,8 +189,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     """(key, n_shingles, component_id, kept) for every row of ``docs``.
 
     Links are texts whose shingle sets have a Jaccard similarity of at least
-    ``percent`` per cent; from 85 on, the bands find them. ``component_id`` is
-    the smallest key reachable by links, ``kept`` marks the row that has it. A
+    ``percent`` per cent; a lower one takes more bands and time. ``component_id``
+    is the smallest key reachable by links, ``kept`` marks the row that has it. A
     null, empty or blank text has an empty set and links with nothing. ``key``
     must be a unique long; other columns are ignored.
     """
@@ -174,7 +198,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = texts.mapInArrow(_signatures, "id long, n_shingles long, digest binary, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_signatures(band_count(percent)), "id long, n_shingles long, digest binary, bands array<long>").checkpoint()
 
     first = signed.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first")).checkpoint()
     keys = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))

@@ -49,6 +49,15 @@ def test_stages_remove_only_what_they_should(spark, saved):
     assert all(size == len(texts[i].encode()) + 1 for i, size in pieces.items())
 
 
+def test_near_copies_from_four_fifths_on_are_removed(spark, saved):
+    # One word in the middle is in 5 of 45 or 44 shingles: similarities of 40 / 50 and 39 / 49.
+    first, second = ([f"{name}{i}" for i in range(size)] for name, size in (("a", 49), ("b", 48)))
+    rows = [(2 * n + k, " ".join(w[:20] + ["new"] * k + w[20 + k :])) for n, w in enumerate((first, second)) for k in (0, 1)]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.near_duplicate_texts(spark, docs, saved([], [], []))
+    assert {r["doc_id"] for r in kept.collect()} == {0, 2, 3}
+
+
 def test_empty_tables_give_no_sequences(spark, saved):
     assert corpus_pipeline.run(spark, saved([], [], [])).count() == 0
 
