@@ -32,9 +32,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return events.withColumn("until", until).filter("listed").select("list", "domain", "action", F.col("day").alias("since"), "until")
 
 
+#: The host between '://' and the path, query or fragment, without user and port. URLs on the web often break the URI syntax elsewhere.
+_HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\s]*)"
+
+
 def host_domains(url: Column) -> Column:
     """The lower-cased host of a URL and all its parent domains, longest first; null for a URL without a host."""
-    labels = F.split(F.lower(F.call_function("try_parse_url", url, F.lit("HOST"))), r"\.")
+    labels = F.split(F.lower(F.nullif(F.regexp_extract(url, _HOST, 1), F.lit(""))), r"\.")
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
