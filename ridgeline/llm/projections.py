@@ -6,11 +6,14 @@ block, each of ``COUNTED`` projections is sorted, and a window centred on the
 query holds those it collides with. A pair is verified when its collisions reach
 the count that all but 1 in 100,000 pairs at the threshold reach.
 
-Blocks come from projections too. Each of ``TREES`` trees halves the vectors at
-the medians of some more projections, and vectors close to a median go to both
-halves. A pair at the threshold stays together in at least one tree with a chance
-of over 0.999, closer ones with more. Blocks keep their size as the table grows,
-and what a task emits is a row per vector, never a row per pair.
+Blocks come from projections too. Each tree halves the vectors at the medians of
+some more projections, and vectors close to a median go to both halves. Trees get
+deeper as the table grows, and each level may part a pair, the more so the closer
+the vectors lie together. The number of trees therefore follows from the depth and
+the measured spread of the projections: a pair at the threshold stays together in
+at least one tree with a chance of over 0.999, closer ones with more. Where that
+would take more than ``MOST_TREES``, trees have fewer levels and larger leaves.
+What a task emits is a row per vector, never a row per pair.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ from ridgeline.operators.components import connected_components
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 COSINE = 0.95
-TREES = 4
+#: Fewest trees, and most; and the chance that all of them part a pair at the threshold.
+TREES, MOST_TREES = 4, 16
+PARTED = 1e-3
 COUNTED = 32
 #: Aimed size of a leaf before vectors near a median are repeated.
 LEAF = 512
@@ -49,50 +54,75 @@ def least_count(chance: float, trials: int = COUNTED, missed: float = MISSED) ->
     return trials
 
 
+def parting_chance(apart: float, spread: float) -> float:
+    """Chance that one level parts two vectors whose projections differ by ``apart`` and spread by ``spread`` (standard deviations)."""
+    edge = 2 * OVERLAP
+    beyond = math.erfc(edge / math.sqrt(2))
+    excess = 2 * math.exp(-edge * edge / 2) / math.sqrt(2 * math.pi) - edge * beyond
+    # The density is highest at the median; only pairs further apart than both overlaps can be parted at all.
+    return min(beyond, excess * apart / (spread * math.sqrt(2 * math.pi))) if spread > 0 else beyond
+
+
+def forest_size(depth: int, chance: float) -> tuple[int, int]:
+    """Trees and levels, at most ``depth``, that part a pair in all trees with a chance below ``PARTED``."""
+    for levels in range(depth, 0, -1):
+        trees = math.floor(math.log(PARTED) / math.log1p(-((1 - chance) ** levels))) + 1
+        if trees <= MOST_TREES:
+            return max(TREES, trees), levels
+    return 1, 0
+
+
 def _directions(seed: int, size: int, count: int) -> np.ndarray:
     return np.random.default_rng([seed, size]).normal(size=(size, count))
 
 
-def _units(depth: int):
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, digests, sizes, units = [], [], [], []
+        for key, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            vector = np.array(values.as_py() or [], np.float64)
+            scale = np.abs(vector).max(initial=0)
+            if not np.isfinite(scale) or scale == 0:
+                continue
+            unit = vector / scale
+            unit /= np.linalg.norm(unit)
+            keys.append(key)
+            digests.append(blake2b(vector.tobytes(), digest_size=16).digest())
+            sizes.append(len(unit))
+            units.append(unit.tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(units, pa.binary())],
+            ["id", "digest", "size", "unit"],
+        )
+
+
+def _projected(units: DataFrame, seed: int, count: int) -> DataFrame:
+    """``units`` (id, copies, size, unit) with ``lead``: projections on ``count`` random directions."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, digests, sizes, units, leads = [], [], [], [], []
-            for key, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                vector = np.array(values.as_py() or [], np.float64)
-                scale = np.abs(vector).max(initial=0)
-                if not np.isfinite(scale) or scale == 0:
-                    continue
-                unit = vector / scale
-                unit /= np.linalg.norm(unit)
-                keys.append(key)
-                digests.append(blake2b(vector.tobytes(), digest_size=16).digest())
-                sizes.append(len(unit))
-                units.append(unit.tobytes())
-                leads.append(unit)
-            projected = [None] * len(leads)
-            for size in set(sizes):
-                rows = [i for i, s in enumerate(sizes) if s == size]
-                for i, values in zip(rows, np.array([leads[i] for i in rows]) @ _directions(1, size, TREES * depth), strict=True):
-                    projected[i] = values
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(units, pa.binary()),
-                 pa.array(projected, pa.list_(pa.float64()))],
-                ["id", "digest", "size", "unit", "lead"],
-            )
+            sizes = batch.column("size").to_numpy()
+            vectors = batch.column("unit").to_pylist()
+            leads = np.empty((len(sizes), count))
+            for size in set(sizes.tolist()):
+                (rows,) = np.nonzero(sizes == size)
+                leads[rows] = np.frombuffer(b"".join(vectors[i] for i in rows), np.float64).reshape(-1, size) @ _directions(seed, size, count)
+            lists = pa.array(list(leads), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "copies", "size", "unit", "lead"])
 
-    return run
+    return units.select("id", "copies", "size", "unit").mapInArrow(run, "id long, copies long, size int, unit binary, lead array<double>")
 
 
-def _leaves(medians: np.ndarray, depth: int, band: float):
+def _leaves(medians: np.ndarray, trees: int, depth: int, band: float):
     bits = 1 << np.arange(depth, dtype=np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: dict[str, list] = {name: [] for name in ("leaf", "id", "copies", "unit", "code", "both")}
             for key, copies, size, unit, lead in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                off = (np.array(lead, np.float64) - medians).reshape(TREES, depth)
+                off = (np.array(lead, np.float64) - medians).reshape(trees, depth)
                 code, both = (off > 0) @ bits, (np.abs(off) <= band) @ bits
-                for tree in range(TREES):
+                for tree in range(trees):
                     spread = [int(code[tree] & ~both[tree])]
                     for bit in bits[(both[tree] & bits) > 0].tolist():
                         spread += [leaf | bit for leaf in spread]
@@ -181,17 +211,21 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     depth = max(0, math.ceil(math.log2(max(1, rows.count()) / LEAF)))
     whole = rows.filter(F.col("vector").isNotNull() & ~F.exists("vector", F.isnull))
-    units = whole.mapInArrow(_units(depth), "id long, digest binary, size int, unit binary, lead array<double>").checkpoint()
+    units = whole.mapInArrow(_units, "id long, digest binary, size int, unit binary").checkpoint()
     groups = units.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    one_each = units.join(groups.select("id", "copies"), "id").select("id", "copies", "size", "unit")
 
-    medians = np.zeros(TREES * depth)
+    apart = math.sqrt(2 - 2 * cosine)
+    trees, medians = 1, np.zeros(0)
+    if depth:
+        spreads = _projected(one_each, 3, COUNTED).agg(*(F.stddev_pop(F.col("lead")[i]).alias(f"s{i}") for i in range(COUNTED))).first()
+        trees, depth = forest_size(depth, float(np.mean([parting_chance(apart, s or 0.0) for s in spreads])))
     if depth:
-        found = units.agg(*(F.percentile_approx(F.col("lead")[i], 0.5).alias(f"m{i}") for i in range(TREES * depth))).first()
+        leads = _projected(one_each, 1, trees * depth)
+        found = leads.agg(*(F.percentile_approx(F.col("lead")[i], 0.5).alias(f"m{i}") for i in range(trees * depth))).first()
         medians = np.array([m or 0.0 for m in found])
-    band = OVERLAP * math.sqrt(2 - 2 * cosine)
-    one_each = units.join(groups.select("id", "copies"), "id").select("id", "copies", "size", "unit", "lead")
-    leaves = one_each.mapInArrow(
-        _leaves(medians, depth, band), "leaf string, id long, copies long, unit binary, code binary, both binary"
+    leaves = _projected(one_each, 1, trees * depth).mapInArrow(
+        _leaves(medians, trees, depth, OVERLAP * apart), "leaf string, id long, copies long, unit binary, code binary, both binary"
     ).checkpoint()
     dealt = by_task(meet_in_blocks(leaves, "leaf", "id", F.lit(1), BLOCK))
     found = dealt.mapInArrow(_linked(cosine), "a long, b long, n long").checkpoint()
