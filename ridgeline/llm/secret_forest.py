@@ -1,7 +1,9 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Candidates are long unbroken tokens that hold a digit. A forest trained on
-labelled findings judges each by its length, its mix of characters, how probable
+Candidates are long unbroken tokens. Those without a digit count if they mix cases
+or if dictionary words make up less than half of their letters, so keys of letters
+alone are found and ordinary compounds are not. A forest trained on labelled
+findings judges each by its length, its mix of characters, how probable
 its character transitions are in ordinary words, how much of it a dictionary
 covers, the path it came from and the words next to it.
 
@@ -20,21 +22,21 @@ from pyspark.sql import functions as F
 
 from ridgeline.session import ensure_checkpoint_dir
 
-TOKEN = r"(?<![\p{L}\p{N}+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
+TOKEN = r"(?<![\p{L}\p{N}+/_-])(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
 #: Bound on the labelled findings that are learned from.
 LABELLED_ROWS = 50_000
 DICTIONARY_WORDS = 5_000
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """(id, place, finding, path, before, after): every candidate with the nearest word on each side."""
+    """(id, place, finding, path, before, after): every long token with the nearest word on each side."""
     gaps, found = F.split(F.col(text), TOKEN, -1), F.regexp_extract_all(F.col(text), F.lit(TOKEN), F.lit(0))
     rows = F.transform(found, lambda x, i: F.struct(
         i.alias("place"), x.alias("finding"),
         F.lower(F.regexp_extract(F.right(F.get(gaps, i), F.lit(60)), r"(\p{L}+)\P{L}*$", 1)).alias("before"),
         F.lower(F.regexp_extract(F.left(F.get(gaps, i + 1), F.lit(60)), r"^\P{L}*(\p{L}+)", 1)).alias("after"),
     ))
-    near = docs.filter(F.col(text).rlike("[0-9]")).select(F.col(key).alias("id"), F.col(path).cast("string").alias("path"), F.explode(rows).alias("x"))
+    near = docs.filter(F.col(text).rlike("[A-Za-z0-9+/_-]{16}")).select(F.col(key).alias("id"), F.col(path).cast("string").alias("path"), F.explode(rows).alias("x"))
     return near.select("id", "x.place", "x.finding", F.coalesce("path", F.lit("")).alias("path"), "x.before", "x.after")
 
 
@@ -45,7 +47,7 @@ def frequent_words(docs: DataFrame, text: str = "text", words: int = DICTIONARY_
 
 
 def _shaped(found: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``found`` with ``shape``: features of the finding alone."""
+    """The candidates among ``found`` with ``shape``: features of the finding alone."""
     letters = dictionary.select("n", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("i"), "word")
     pairs = letters.groupBy(F.col("word").substr(F.col("i"), F.lit(2)).alias("pair")).agg(F.sum("n").alias("n"))
     total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
@@ -56,7 +58,8 @@ def _shaped(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     moves = moves.select("finding", F.lower(F.col("finding").substr(F.col("i"), F.lit(2))).alias("pair"))
     transitions = moves.join(F.broadcast(likely), "pair", "left").groupBy("finding").agg(F.avg(F.coalesce("likely", F.lit(-16.0))).alias("transitions"))
     pieces = each.select("finding", F.explode(F.regexp_extract_all(F.lower("finding"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
-    covered = pieces.join(F.broadcast(dictionary.select("word")), "word").groupBy("finding").agg(F.sum(F.length("word")).alias("covered"))
+    # Words as long as a candidate don't count: a key that is in the texts would be its own dictionary word.
+    covered = pieces.filter("length(word) < 16").join(F.broadcast(dictionary.select("word")), "word").groupBy("finding").agg(F.sum(F.length("word")).alias("covered"))
     n = F.length("finding").cast("double")
 
     def share(pattern: str) -> Column:
@@ -66,7 +69,9 @@ def _shaped(found: DataFrame, dictionary: DataFrame) -> DataFrame:
         n, share("[0-9]"), share("[A-Z]"), share("[^A-Za-z0-9]"), share("(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]|(?<=[a-z])[A-Z]"),
         F.col("transitions"), F.coalesce("covered", F.lit(0)) / n,
     )
-    shapes = each.join(transitions, "finding").join(covered, "finding", "left").select("finding", shape.alias("shape"))
+    letters_covered = F.coalesce("covered", F.lit(0)) / F.regexp_count("finding", F.lit("[A-Za-z]"))
+    unusual = F.col("finding").rlike("[0-9]|[a-z][A-Z]") | (letters_covered < 0.5)
+    shapes = each.join(transitions, "finding").join(covered, "finding", "left").filter(unusual).select("finding", shape.alias("shape"))
     return found.join(shapes, "finding")
 
 
@@ -80,7 +85,7 @@ def secret_scores(
     """(key, place, finding, score, is_secret): every candidate in ``docs``.
 
     ``findings`` (key, finding, is_secret) are reviewed candidates of ``docs``;
-    nulls among them are ignored. ``place`` numbers the candidates of a text.
+    nulls among them are ignored. ``place`` numbers the long tokens of a text.
     Null and empty texts have none. If the findings lack one of the classes,
     every score is 1, as nothing shows which candidates are false.
     """
