@@ -3,8 +3,9 @@
 Spark has no row order, and a window without ``partitionBy`` runs in a single
 task. These helpers give exact global ranks and running sums without that:
 
-* the sort key is cut into buckets whose boundaries come from approximate
-  quantiles (or, for a uniform hash, from its top bits);
+* the sort key is cut into buckets whose boundaries come from a small random
+  sample (or, for a uniform hash, from its top bits). They only decide how even
+  the buckets are, never a rank;
 * each bucket is counted (a small table: groups x buckets rows);
 * the running totals of that small table are broadcast back, and a window
   partitioned by bucket adds the rank within the bucket.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,24 +27,15 @@ from pyspark.sql import functions as F
 from ridgeline.functions.hashing import hash32
 
 TARGET_BUCKET_ROWS = 250_000
-MAX_BUCKETS = 1 << 16
+MAX_BUCKETS = 1 << 20
+#: Sampled rows for each bucket.
+SAMPLED = 16
 
 
 def _n_buckets(n_rows: int, target_rows: int = TARGET_BUCKET_ROWS) -> int:
     return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / target_rows))))
 
 
-def quantile_splits(df: DataFrame, col: str, n_buckets: int) -> list[float]:
-    """Strictly increasing Bucketizer splits from approximate quantiles."""
-    if n_buckets <= 1:
-        return [-math.inf, math.inf]
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 20 * n_buckets)
-    row = df.agg(F.percentile_approx(F.col(col).cast("double"), fractions, accuracy).alias("q")).first()
-    bounds = sorted({float(b) for b in (row["q"] or []) if b is not None and math.isfinite(b)})
-    return [-math.inf] + bounds + [math.inf]
-
-
 def add_quantile_buckets(df: DataFrame, cols: Sequence[str], n_rows: int, suffix: str = "__bucket",
                          target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Add ``<col><suffix>`` bucket numbers, monotone in each column's value.
@@ -52,13 +45,13 @@ def add_quantile_buckets(df: DataFrame, cols: Sequence[str], n_rows: int, suffix
     nb = _n_buckets(n_rows, target_rows)
     if nb <= 1:
         return df.withColumns({f"{c}{suffix}": F.lit(0.0) for c in cols})
-    fractions = [i / nb for i in range(1, nb)]
-    accuracy = max(10_000, 20 * nb)
-    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), fractions, accuracy).alias(c) for c in cols]).first()
+    sample = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).sample(min(1.0, SAMPLED * nb / n_rows), seed=1).toPandas()
     splits = []
     for c in cols:
-        bounds = sorted({float(b) for b in (row[c] or []) if b is not None and math.isfinite(b)})
-        splits.append([-math.inf] + bounds + [math.inf])
+        values = sample[c].to_numpy(float)
+        values = np.sort(values[np.isfinite(values)])
+        bounds = np.unique(values[np.arange(1, nb) * len(values) // nb]) if len(values) else values
+        splits.append([-math.inf, *bounds.tolist(), math.inf])
     casted = df.withColumns({f"{c}__dbl": F.col(c).cast("double") for c in cols})
     bucketizer = Bucketizer(
         splitsArray=splits,

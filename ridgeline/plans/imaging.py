@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import imaging as im
 from ridgeline.operators import splits
 from ridgeline.sources import files
-from ridgeline.sources.tables import read_distinct, read_table
+from ridgeline.sources.tables import read_distinct, read_table, without_copies
 
 SCAN_INVENTORY_SQL = """
 WITH s AS (SELECT series_id, z, depth, path FROM scan_slices),
@@ -61,7 +61,7 @@ SELECT series_id, z, CASE WHEN hi = lo THEN [0 for v in pixels] ELSE
 
 
 def _slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_distinct(spark, data_dir, "scan_slices")
+    return without_copies(read_table(spark, data_dir, "scan_slices"), ["series_id", "z"])
 
 
 def scan_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -339,8 +339,7 @@ def mask_dice(spark: SparkSession, data_dir: str) -> DataFrame:
     from ridgeline.operators.metrics import dice_terms
 
     true = nodule_extraction(spark, data_dir).select(F.col("seriesuid").alias("series_id"), "z", "mask")
-    pred = read_table(spark, data_dir, "mask_scores").select("series_id", "z", "probs").dropDuplicates(
-        ["series_id", "z"])
+    pred = read_table(spark, data_dir, "mask_scores").select("series_id", "z", "probs")
     j = true.join(pred, ["series_id", "z"])
     inter, st, sp = dice_terms("mask", "probs")
     per = j.select(inter.alias("i"), st.alias("t"), sp.alias("p"))

@@ -78,6 +78,31 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("probs", T.ArrayType(T.FloatType())),
         ]
     ),
+    "screening_slices": T.StructType(
+        [
+            T.StructField("scan_id", T.LongType()),
+            T.StructField("z", T.IntegerType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("spacing", _XYZ),
+            T.StructField("pixels", T.ArrayType(T.ShortType())),
+        ]
+    ),
+    "mask_networks": T.StructType(
+        [T.StructField("network_id", T.LongType())]
+        + [T.StructField(c, T.DoubleType()) for c in ("loss", "pixel_mean", "pixel_std")]
+        + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("kernel1", "bias1", "kernel2", "bias2", "kernel3")]
+        + [T.StructField("bias3", T.DoubleType())]
+    ),
+    "demand_hours": T.StructType(
+        [
+            T.StructField("obs_id", T.LongType()),
+            T.StructField("observed_at", T.TimestampType()),
+            T.StructField("site", T.StringType()),
+            T.StructField("weather", T.StringType()),
+            *(T.StructField(c, T.DoubleType()) for c in ("temperature", "humidity", "wind", "demand")),
+        ]
+    ),
     "patients": T.StructType(
         [T.StructField("patient_id", T.LongType()), T.StructField("cancer", T.IntegerType())]
     ),
@@ -117,6 +142,8 @@ KEYS: dict[str, list[str]] = {
     "pair_tests": ["test_id"],
     "scan_slices": ["series_id", "z"],
     "mask_scores": ["series_id", "z"],
+    "screening_slices": ["scan_id", "z"],
+    "demand_hours": ["obs_id"],
     "patients": ["patient_id"],
     "orders": ["o_orderkey"],
     "documents": ["doc_id"],
@@ -143,6 +170,26 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(key)
 
 
+#: Up to this many repeated keys go to every task.
+BROADCAST_KEYS = 1_000_000
+
+
+def without_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each key, without moving wide rows such as images between tasks.
+
+    ``rows`` must come straight from files. The keys alone are counted, and of those
+    that repeat only the first row in order of file and place is kept. Only if very many
+    repeat are whole rows shuffled.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    repeated = rows.select(*key, place.alias("__first")).groupBy(*key).agg(F.count(F.lit(1)).alias("__n"), F.min("__first").alias("__first"))
+    repeated = repeated.filter("__n > 1").drop("__n").persist()
+    if repeated.count() > BROADCAST_KEYS:
+        return rows.dropDuplicates(key)
+    marked = rows.withColumn("__place", place).join(F.broadcast(repeated), key, "left")
+    return marked.filter(F.col("__first").isNull() | (F.col("__first") == F.col("__place"))).select(*rows.columns)
+
+
 def read_distinct(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return distinct_rows(read_table(spark, base_dir, name), name)
 
