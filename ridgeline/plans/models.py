@@ -267,21 +267,38 @@ def knn_classify(spark: SparkSession, data_dir: str, labelled_rows: int = neighb
     return found.select("t_id", "pred_k1", (F.col("share_k5") > 0.5).cast("int").alias("pred_k5"), "share_k5")
 
 
-def knn_regress(spark: SparkSession, data_dir: str, labelled_rows: int = neighbours.LABELLED_ROWS) -> DataFrame:
-    """Mean target of the five nearest training rows; ``labelled_rows`` bounds those that are searched."""
-    return _neighbour_share(spark, data_dir, labelled_rows).select("t_id", F.col("share_k5").alias("prediction"))
+def knn_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The nearest training rows of every scoring row, with their rank from 1 and their distance."""
+    train, score, _ = load_imputed(spark, data_dir)
+    found = neighbours.nearest_known(score, train, FEATURES, "target", k=k)
+    ranked = found.select("t_id", F.posexplode("neighbours").alias("at", "n"))
+    return ranked.select("t_id", (F.col("at") + 1).alias("nn_rank"), F.col("n.known").alias("row_id"), F.col("n.distance").alias("distance"))
+
+
+def knn_regress(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Mean target of the nearest training rows of every scoring row."""
+    train, score, _ = load_imputed(spark, data_dir)
+    found = neighbours.nearest_known(score, train, FEATURES, "target", k=k)
+    total = F.aggregate("neighbours", F.lit(0.0), lambda sum, n: sum + n["value"])
+    return found.select("t_id", (total / F.size("neighbours")).alias("prediction"))
 
 
-#: Exact neighbours by comparing every scoring row with every training row.
-KNN_CLASSIFY_SQL = f"""
+_RANKED_SQL = f"""
 WITH train AS (SELECT DISTINCT ON (row_id) row_id, target, {", ".join(FEATURES)} FROM train_rows ORDER BY row_id),
 means AS (SELECT {", ".join(f"avg({f}) AS {f}" for f in FEATURES)} FROM train),
 t AS (SELECT row_id, target, {", ".join(f"coalesce(train.{f}, means.{f}) AS {f}" for f in FEATURES)} FROM train, means),
 s AS (SELECT DISTINCT ON (t_id) t_id, {", ".join(f"coalesce(score_rows.{f}, means.{f}) AS {f}" for f in FEATURES)}
       FROM score_rows, means ORDER BY t_id),
-ranked AS (
-    SELECT t_id, target, row_number() OVER (PARTITION BY t_id ORDER BY {" + ".join(f"(s.{f} - t.{f}) ** 2" for f in FEATURES)}, row_id) AS r
-    FROM s, t QUALIFY r <= 5)
+pairs AS (SELECT t_id, row_id, target, {" + ".join(f"(s.{f} - t.{f}) ** 2" for f in FEATURES)} AS square FROM s, t),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY t_id ORDER BY square, row_id) AS r FROM pairs QUALIFY r <= 5)
+"""
+
+#: These compare every scoring row with every training row.
+KNN_CLASSIFY_SQL = _RANKED_SQL + """
 SELECT t_id, CAST(max(target) FILTER (r = 1) AS INTEGER) AS pred_k1, CAST(avg(target) > 0.5 AS INTEGER) AS pred_k5, avg(target) AS share_k5
 FROM ranked GROUP BY t_id
 """
+
+KNN_NEIGHBOURS_SQL = _RANKED_SQL + "SELECT t_id, r::INTEGER AS nn_rank, row_id, sqrt(square) AS distance FROM ranked"
+
+KNN_REGRESS_SQL = _RANKED_SQL + "SELECT t_id, avg(target) AS prediction FROM ranked GROUP BY t_id"
