@@ -21,7 +21,8 @@ convention); with ``reg = 0`` the fit is plain maximum likelihood.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -68,18 +69,16 @@ def _partial_sums(group_cols: list[str], x_names: list[str], loss: str, params:
             X = np.column_stack([cols[n].astype(float) for n in x_names])
             y = cols["__y"].astype(float)
             v = cols["__v"].astype(float)
-            if group_cols:
-                keys = list(zip(*[cols[g].tolist() for g in group_cols]))
-                index: dict[tuple, list[int]] = {}
-                for i, k in enumerate(keys):
-                    index.setdefault(k, []).append(i)
-            else:
-                index = {(): list(range(batch.num_rows))}
-            for k, rows in index.items():
+            codes = np.zeros(len(y), np.int64)
+            for g in group_cols:
+                distinct, code = np.unique(cols[g], return_inverse=True)
+                codes = codes * len(distinct) + code
+            order = np.argsort(codes, kind="stable")
+            for idx in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+                k = tuple(cols[g][idx[0]].item() if hasattr(cols[g][idx[0]], "item") else cols[g][idx[0]] for g in group_cols)
                 w = params.get(k)
                 if w is None:
                     continue
-                idx = np.asarray(rows)
                 Xk, yk, vk = X[idx], y[idx], v[idx]
                 lv, g1, h1 = _loss_numpy(loss, Xk @ w, yk)
                 a = acc.setdefault(k, np.zeros(1 + d + d * d))
@@ -95,6 +94,46 @@ def _partial_sums(group_cols: list[str], x_names: list[str], loss: str, params:
     return run
 
 
+def _newton(keys: Sequence, d: int, evaluate: Callable[[dict], dict], max_iter: int, tol: float) -> dict:
+    """Damped Newton steps of all models side by side; ``evaluate`` gives objective, gradient and Hessian at each point."""
+    state = {k: {"w": np.zeros(d), "f": None, "g": None, "dir": None, "t": 1.0, "it": 0} for k in keys}
+
+    def direction(grad, hess):
+        try:
+            return -np.linalg.solve(hess, grad)
+        except np.linalg.LinAlgError:
+            return -np.linalg.lstsq(hess + 1e-12 * np.eye(len(grad)), grad, rcond=None)[0]
+
+    trial = {k: s["w"].copy() for k, s in state.items()}
+    for _ in range(max_iter * 4):
+        if not trial:
+            break
+        res = evaluate(trial)
+        next_trial = {}
+        for k, w_try in trial.items():
+            s = state[k]
+            if k not in res:
+                continue
+            f, grad, hess = res[k]
+            accept = s["f"] is None or f <= s["f"] + 1e-4 * s["t"] * float(s["g"] @ s["dir"]) or s["t"] < 1e-8
+            if accept:
+                step = w_try - s["w"]
+                s.update(w=w_try, f=f, g=grad, it=s["it"] + 1)
+                small = np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(w_try))) if s["dir"] is not None else False
+                if small or np.max(np.abs(grad)) <= 1e-12 * max(1.0, abs(f)) or not np.isfinite(w_try).all():
+                    continue
+                if s["it"] >= max_iter:
+                    raise RuntimeError(f"the fit of group {k} has not converged after {max_iter} steps")
+                s["dir"] = direction(grad, hess)
+                s["t"] = 1.0
+                next_trial[k] = s["w"] + s["dir"]
+            else:
+                s["t"] *= 0.5
+                next_trial[k] = s["w"] + s["t"] * s["dir"]
+        trial = next_trial
+    return {k: s["w"] for k, s in state.items()}
+
+
 def fit_grouped(
     data: DataFrame,
     group_cols: Sequence[str],
@@ -132,8 +171,6 @@ def fit_grouped(
         base = persist(base)
     keys = [(0,)] if single else [tuple(r) for r in base.select(*group_cols).distinct().collect()]
     c_of = (lambda k: float(c[k])) if isinstance(c, dict) else (lambda k: float(c))
-    state = {k: {"w": np.zeros(d), "f": None, "g": None, "dir": None, "t": 1.0, "done": False, "it": 0} for k in keys}
-
     gfields = []
     for g in group_cols:
         gfields.append(data.schema[g])
@@ -167,46 +204,88 @@ def fit_grouped(
             out[key] = (f, grad, hess)
         return out
 
-    def direction(grad, hess):
-        try:
-            return -np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            return -np.linalg.lstsq(hess + 1e-12 * np.eye(len(grad)), grad, rcond=None)[0]
-
-    trial = {k: s["w"].copy() for k, s in state.items()}
-    for _ in range(max_iter * 4):
-        if not trial:
-            break
-        res = evaluate(trial)
-        next_trial = {}
-        for k, w_try in trial.items():
-            s = state[k]
-            if k not in res:
-                s["done"] = True
-                continue
-            f, grad, hess = res[k]
-            accept = s["f"] is None or f <= s["f"] + 1e-4 * s["t"] * float(s["g"] @ s["dir"]) or s["t"] < 1e-8
-            if accept:
-                step = w_try - s["w"]
-                s.update(w=w_try, f=f, g=grad, it=s["it"] + 1)
-                small = np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(w_try))) if s["dir"] is not None else False
-                if small or np.max(np.abs(grad)) <= 1e-12 * max(1.0, abs(f)) or not np.isfinite(w_try).all():
-                    s["done"] = True
-                    continue
-                if s["it"] >= max_iter:
-                    raise RuntimeError(f"the fit of group {k} has not converged after {max_iter} steps")
-                s["dir"] = direction(grad, hess)
-                s["t"] = 1.0
-                next_trial[k] = s["w"] + s["dir"]
-            else:
-                s["t"] *= 0.5
-                next_trial[k] = s["w"] + s["t"] * s["dir"]
-        trial = next_trial
+    found = _newton(keys, d, evaluate, max_iter, tol)
     if cache_input:
         base.unpersist()
-    if single:
-        return {(): s["w"] for s in state.values()}
-    return {k: s["w"] for k, s in state.items()}
+    return {(): found[0,]} if single else found
+
+
+class View(NamedTuple):
+    """One model of ``fit_views``: which rows it is fitted on, and how it sees them."""
+
+    #: From the parts of a batch of rows, which of them are fitted.
+    takes: Callable[[np.ndarray], np.ndarray]
+    #: Values for missing features.
+    fill: np.ndarray
+    #: What is done to the filled features, row by row.
+    change: Callable[[np.ndarray], np.ndarray] | None = None
+    #: Weights of the classes 0 and 1.
+    weights: tuple[float, float] = (1.0, 1.0)
+    c: float = 1.0
+
+    def seen(self, x: np.ndarray) -> np.ndarray:
+        filled = np.where(np.isnan(x), self.fill, x)
+        return np.column_stack([self.change(filled) if self.change else filled, np.ones(len(x))])
+
+
+def fit_views(
+    data: DataFrame, feature_cols: Sequence[str], label_col: str, part: Column, views: dict, loss: str = "logistic",
+    reg: float = 1.0, max_iter: int = 100, tol: float = 1e-10,
+) -> dict:
+    """Fit many models over one cached copy of the rows; {view key: weights}, the last being the intercept.
+
+    ``part`` is a number for each row, such as its fold, by which a view takes rows.
+    Every pass reads each row once and adds to the sums of all models that take it.
+    """
+    spark = data.sparkSession
+    ship_package(spark)
+    base = persist(data.select(
+        F.array(*(F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))) for f in feature_cols)).alias("x"),
+        F.col(label_col).cast("double").alias("y"), part.cast("long").alias("part"),
+    ))
+    numbered = list(views)
+    d = len(feature_cols) + 1
+
+    def evaluate(points: dict) -> dict:
+        models = [(i, views[k], points[k]) for i, k in enumerate(numbered) if k in points]
+
+        def run(batches):
+            import pyarrow as pa
+
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                y, parts = (batch.column(c).to_numpy(zero_copy_only=False) for c in (1, 2))
+                for i, view, w in models:
+                    taken = view.takes(parts)
+                    if not taken.any():
+                        continue
+                    own, label = view.seen(x[taken]), y[taken]
+                    value, slope, curve = _loss_numpy(loss, own @ w, label)
+                    v = np.where(label > 0, view.weights[1], view.weights[0])
+                    total = np.concatenate([[v @ value], own.T @ (v * slope), (own.T @ (own * (v * curve)[:, None])).ravel()])
+                    sums[i] = sums[i] + total if i in sums else total
+            if sums:
+                flat = np.concatenate(list(sums.values()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(list(sums), 1 + d + d * d).astype(np.int32)), pa.array(np.tile(np.arange(1 + d + d * d, dtype=np.int32), len(sums))), pa.array(flat)],
+                    ["model", "pos", "value"],
+                )
+
+        found: dict = {}
+        for model, pos, value in base.mapInArrow(run, "model int, pos int, value double").groupBy("model", "pos").agg(F.sum("value")).collect():
+            found.setdefault(numbered[model], np.zeros(1 + d + d * d))[pos] = value
+        out = {}
+        for k, total in found.items():
+            w, c = points[k], views[k].c
+            out[k] = 0.5 * reg * float(w @ w) + c * total[0], reg * w + c * total[1 : 1 + d], reg * np.eye(d) + c * total[1 + d :].reshape(d, d)
+        return out
+
+    found = _newton(numbered, d, evaluate, max_iter, tol)
+    base.unpersist()
+    return found
 
 
 def predict_logistic(df: DataFrame, cols: Sequence[str], w: np.ndarray, out: str = "probability") -> DataFrame:

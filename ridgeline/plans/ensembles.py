@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,8 @@ def cv_calibration(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     fitted on the fold; scoring rows get the mean calibrated P(1)."""
     train, score, _ = load_imputed(spark, data_dir)
     folded = persist(splits.stratified_folds(train, "row_id", "target", k))
-    fit_rows = selection.fold_fitting_rows(folded, "fold", k)
-    coefs = linear.fit_grouped(fit_rows, ["model"], FEATURES, "target", "squared_hinge", c=1.0, reg=1.0)
+    views = {(fold,): linear.View(lambda parts, fold=fold: parts != fold, np.zeros(len(FEATURES))) for fold in range(k)}
+    coefs = linear.fit_views(folded, FEATURES, "target", F.col("fold"), views, "squared_hinge")
     margins = None
     for (model,), w in coefs.items():
         part = folded.filter(F.col("fold") == model).select(
@@ -148,10 +149,8 @@ def learning_curve(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     ranked = ranking.global_rank(rest, ["__h", "row_id"], rank_col="__r")
     fractions = [round(0.1 * i, 1) for i in range(1, 9)]
     sizes = [splits.floor_fraction(f, n) for f in fractions]
-    member_of = F.filter(F.sequence(F.lit(0), F.lit(len(sizes) - 1)),
-                         lambda i: F.element_at(F.array(*[F.lit(s) for s in sizes]), i + 1) >= F.col("__r"))
-    fit_rows = ranked.withColumn("size_idx", F.explode(member_of))
-    coefs = linear.fit_grouped(fit_rows, ["size_idx"], FEATURES, "target", "logistic", c=1.0, reg=1.0)
+    views = {(i,): linear.View(lambda ranks, size=size: ranks <= size, np.zeros(len(FEATURES))) for i, size in enumerate(sizes) if size}
+    coefs = linear.fit_views(ranked, FEATURES, "target", F.col("__r"), views)
     hold = split.filter(F.col("split") == "holdout")
     scored = None
     for (i,), w in coefs.items():
@@ -175,6 +174,22 @@ def _transformed(df: DataFrame, name: str, params: dict | None) -> DataFrame:
     return scaling.row_normalize_columns(df, FEATURES, name)
 
 
+def _row_change(name: str, params: dict | None):
+    """The same transform for rows held as a NumPy matrix."""
+    if name == "none":
+        return None
+    if name in scaling.SCALERS:
+        shift, scale = (np.array([float(params[f][i] or 0.0) for f in FEATURES]) for i in (0, 1))
+        return lambda x: (x - shift) / scale
+    order = {"l1": 1, "l2": 2, "max": np.inf}[name]
+
+    def normalised(x: np.ndarray) -> np.ndarray:
+        norm = np.linalg.norm(x, order, axis=1)[:, None]
+        return x / np.where(norm == 0, 1.0, norm)
+
+    return normalised
+
+
 def transformer_sweep(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     raw = read_distinct(spark, data_dir, "train_rows").select("row_id", *FEATURES, "target")
     n = raw.count()
@@ -182,17 +197,16 @@ def transformer_sweep(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     split = persist(splits.holdout_count(raw, ["row_id"], k, seed, n_rows=n))
     fit_raw = split.filter(F.col("split") == "train")
     means = scaling.fit_means(fit_raw, FEATURES)
-    fit_part = persist(scaling.impute(fit_raw, FEATURES, means))
+    fit_part = scaling.impute(fit_raw, FEATURES, means)
     hold = scaling.impute(split.filter(F.col("split") == "holdout"), FEATURES, means)
     params = {name: scaling.SCALERS[name](fit_part, FEATURES) for name in SWEEP if name in scaling.SCALERS}
-    fit_all = None
     hold_all = None
     for i, name in enumerate(SWEEP):
-        f = _transformed(fit_part, name, params.get(name)).withColumn("cand", F.lit(i))
         h = _transformed(hold, name, params.get(name)).withColumn("cand", F.lit(i))
-        fit_all = f if fit_all is None else fit_all.unionByName(f)
         hold_all = h if hold_all is None else hold_all.unionByName(h)
-    coefs = linear.fit_grouped(fit_all, ["cand"], FEATURES, "target", "logistic", c=1.0, reg=1.0)
+    changes = {(i,): _row_change(name, params.get(name)) for i, name in enumerate(SWEEP)}
+    views = {i: linear.View(lambda parts: parts == 0, np.zeros(len(FEATURES)), change) for i, change in changes.items()}
+    coefs = linear.fit_views(fit_part, FEATURES, "target", F.lit(0), views)
     cdf = spark.createDataFrame([(i, *[float(v) for v in w]) for (i,), w in coefs.items()],
                                 "cand int, " + ", ".join(f"w{j} double" for j in range(len(FEATURES) + 1)))
     m = F.col(f"w{len(FEATURES)}")

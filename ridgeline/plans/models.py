@@ -157,34 +157,30 @@ def grid_search(train: DataFrame, k: int = 3, c_values=C_GRID, weightings=("none
     regression. ``train`` has row_id, features (nulls allowed) and target.
     Returns rows (c, class_weight, mean_accuracy, std_accuracy, is_best)."""
     folded = persist(splits.stratified_folds(train, "row_id", "target", k))
-    fit_rows = selection.fold_fitting_rows(folded, "fold", k)
-    means = persist(selection.group_means(fit_rows, "model", FEATURES))
-    fit_imputed = selection.impute_from(fit_rows, means, "model", FEATURES)
-    weights = selection.balanced_weights(fit_rows, "model", "target")
+    sums = folded.groupBy("fold", "target").agg(F.count(F.lit(1)).alias("n"), *(F.sum(f).alias(f) for f in FEATURES), *(F.count(f).alias(f"n_{f}") for f in FEATURES)).toPandas()
     settings = [(c, wt) for c in c_values for wt in weightings]
-    fit_cached = persist(fit_imputed.join(F.broadcast(weights), ["model", "target"], "left"))
-    setting_ids = F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))).alias("setting")
-    weighted_flags = F.array(*[F.lit(wt == "balanced") for _, wt in settings])
-    exploded = fit_cached.select("*", setting_ids).withColumn(
-        "__w", F.when(F.element_at(weighted_flags, F.col("setting") + 1), F.col("class_weight")).otherwise(F.lit(1.0)))
-    c_map = {(m, s): settings[s][0] for m in range(k) for s in range(len(settings))}
-    coefs = linear.fit_grouped(exploded, ["model", "setting"], FEATURES, "target", "logistic", c=c_map, reg=1.0,
-                               weight_col="__w")
-    spark = train.sparkSession
-    rows = [(m, s, *[float(v) for v in w]) for (m, s), w in coefs.items()]
-    cdf = spark.createDataFrame(rows, "model int, setting int, " + ", ".join(f"w{j} double" for j in range(len(FEATURES) + 1)))
-    held = selection.impute_from(folded.withColumn("model", F.col("fold")), means, "model", FEATURES)
-    m = F.col(f"w{len(FEATURES)}")
-    for j, f in enumerate(FEATURES):
-        m = m + F.col(f) * F.col(f"w{j}")
-    acc = held.join(F.broadcast(cdf), ["model"]).groupBy("setting", "model").agg(
-        metrics.accuracy(F.col("target"), (m > 0).cast("int")).alias("acc")).collect()
-    per = {}
-    for r in acc:
-        per.setdefault(r["setting"], []).append(r["acc"])
-    stats = [selection.mean_std(per[s]) for s in range(len(settings))]
+    fills, views = {}, {}
+    for fold in range(k):
+        rest = sums[sums["fold"] != fold]
+        totals, counts = (rest[[prefix + f for f in FEATURES]].to_numpy(float) for prefix in ("", "n_"))
+        fills[fold] = np.nansum(totals, axis=0) / np.maximum(counts.sum(axis=0), 1)
+        classes = rest.groupby("target")["n"].sum()
+        balanced = tuple(float(classes.sum() / (len(classes) * classes[y])) if y in classes else 1.0 for y in (0, 1))
+        for s, (c, weighting) in enumerate(settings):
+            views[fold, s] = linear.View(lambda parts, fold=fold: parts != fold, fills[fold], None, balanced if weighting == "balanced" else (1.0, 1.0), c)
+    weights = linear.fit_views(folded, FEATURES, "target", F.col("fold"), views)
+
+    correct = []
+    own = F.element_at(F.array(*(F.array(*map(F.lit, fills[fold].tolist())) for fold in range(k))), F.col("fold") + 1)
+    filled = folded.withColumn("__own", own).select("fold", "target", F.array(*(F.coalesce(F.col(f), F.col("__own")[j]) for j, f in enumerate(FEATURES)), F.lit(1.0)).alias("x"))
+    for s in range(len(settings)):
+        w = F.element_at(F.array(*(F.array(*map(F.lit, weights[fold, s].tolist())) for fold in range(k))), F.col("fold") + 1)
+        margin = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+        correct.append(F.avg(((margin > 0).cast("int") == F.col("target")).cast("double")).alias(f"s{s}"))
+    scores = filled.groupBy("fold").agg(*correct).toPandas()
+    stats = [selection.mean_std(scores[f"s{s}"]) for s in range(len(settings))]
     best = selection.best_index([m for m, _ in stats])
-    fit_cached.unpersist()
+    folded.unpersist()
     return [(settings[s][0], settings[s][1], stats[s][0], stats[s][1], s == best) for s in range(len(settings))]
 
 
