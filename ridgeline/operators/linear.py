@@ -288,6 +288,20 @@ def fit_views(
     return found
 
 
+def fit_counts(x: np.ndarray, counts: np.ndarray, c: float) -> np.ndarray:
+    """L2 logistic weights from how often each row of ``x`` comes with class 0 and class 1; the last column is the constant."""
+    both, labels = np.vstack([x, x]), np.repeat([0.0, 1.0], len(x))
+    often = counts.T.ravel().astype(float)
+
+    def evaluate(points: dict) -> dict:
+        w = points[0]
+        value, slope, curve = _loss_numpy("logistic", both @ w, labels)
+        hessian = np.eye(len(w)) + c * both.T @ (both * (often * curve)[:, None])
+        return {0: (0.5 * w @ w + c * often @ value, w + c * both.T @ (often * slope), hessian)}
+
+    return _newton([0], x.shape[1], evaluate, 100, 1e-10)[0]
+
+
 def predict_logistic(df: DataFrame, cols: Sequence[str], w: np.ndarray, out: str = "probability") -> DataFrame:
     m = margin(cols, w[:-1], w[-1])
     return df.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(-m)))
