@@ -2,9 +2,12 @@
 
 Payment card numbers, phone numbers, IPv4 addresses, social security numbers and
 dates are found by pattern, validated, and permuted within their own format by a
-keyed Feistel network. The permutation is one to one, so equal values stay equal
-and different values stay different in all documents. E-mail addresses keep their domain and shape; letters and digits before
-the @ come from a keyed hash.
+keyed Feistel network. The permutation is one to one among the valid values of a
+format, so equal values stay equal and different values stay different in all
+documents. How a phone number is written changes nothing: its country code stays and
+the other digits are permuted, and a number in the form (415) 555-0100 or 415-555-0100
+counts as one of country code 1. E-mail addresses keep their domain and shape; letters
+and digits before the @ come from a keyed hash.
 
 Everything is a column expression: there is no shuffle and no Python in the tasks.
 """
@@ -12,6 +15,7 @@ Everything is a column expression: there is no shuffle and no Python in the task
 from __future__ import annotations
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +26,15 @@ KEY_SETTING = "spark.ridgeline.pseudonymKey"
 
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 _PHONE = r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?![\p{L}\p{N}])"
+_LOCAL = r"(?<![\p{L}\p{N}+.-])(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\p{L}\p{N}-])"
+#: Country codes have one, two or three digits, and none starts another.
+_COUNTRY = r"^([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _IP = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
-_DATE = r"(?<![\p{L}\p{N}-])\d{4}-\d{2}-\d{2}(?![\p{L}\p{N}-])"
+_DATE = r"(?<![\p{L}\p{N}-])\d{4}-\d{2}-\d{2}(?=T\d{2}:|(?![\p{L}\p{N}-]))"
 _SSN = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
 _CARD = r"(?<![\p{L}\p{N}.-])\d{4}(?:[ -]?\d){9,15}(?![\p{L}\p{N}])"
 #: All formats but e-mail; the look-ahead skips every place that cannot start one.
-_NUMBERS = f"(?=[0-9+])(?:{'|'.join((_PHONE, _IP, _DATE, _SSN, _CARD))})"
+_NUMBERS = f"(?=[0-9+(])(?:{'|'.join((_PHONE, _LOCAL, _IP, _DATE, _SSN, _CARD))})"
 #: Card numbers start with 4, 51-55, 2221-2720, 34, 37, 6011, 65, 35, 30, 36 or 38.
 _ISSUERS = r"^(4|5[1-5]|22[2-9]|2[3-6]|27[01]|2720|3[4-8]|30|6011|65)"
 
@@ -88,12 +95,25 @@ def _card(found: Column, digits: Column, key: str) -> Column:
 
 
 def _phone(found: Column, digits: Column, key: str) -> Column:
-    code = F.regexp_extract(found, r"^\+(\d{1,3})[^0-9]", 1)
-    code = F.when(code == "", digits.substr(1, 1)).otherwise(code)
+    code = F.regexp_extract(digits, _COUNTRY, 1)
     rest = digits.substr(F.length(code) + 1, F.length(digits))
     return F.when(F.length(digits).between(8, 15), _refilled(found, F.concat(code, _permuted_digits(rest, key, "phone")))).otherwise(found)
 
 
+def _social_security(found: Column, digits: Column, key: str) -> Column:
+    """Valid numbers have an area of 001 to 899 but 666, a group of 01 to 99 and a serial of 0001 to 9999."""
+    area, group, serial = (digits.substr(*place).cast("int") for place in ((1, 3), (4, 2), (6, 4)))
+    left = (area - 1 - (area > 666).cast("int")) * 99 + group - 1
+    moved = feistel(left, serial - 1, F.lit(898 * 99), F.lit(9999), key, "ssn")
+
+    def written(out: Column) -> Column:
+        place = F.floor(out["l"] / 99)
+        parts = (place + 1 + (place >= 665).cast("int"), 3), (out["l"] % 99 + 1, 2), (out["r"] + 1, 4)
+        return F.concat_ws("-", *(F.lpad(x.cast("string"), n, "0") for x, n in parts))
+
+    return F.when(found.rlike(r"^(000|666|9)|-00-|-0000$"), found).otherwise(_let(moved, written))
+
+
 def _address(found: Column, key: str) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda x: x.cast("int"))
     moved = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "ip")
@@ -136,10 +156,10 @@ def _by_format(found: Column, digits: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), _email(found, key))
         .when(found.startswith("+"), _phone(found, digits, key))
+        .when(found.rlike(r"^\(|^\d{3}-\d{3}-"), _refilled(found, _permuted_digits(digits, key, "phone")))
         .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(found, key))
         .when(found.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(found, key))
-        .when(found.rlike(r"^\d{3}-\d{2}-\d{4}$"), F.when(
-            found.rlike(r"^(000|666|9)|-00-|-0000$"), found).otherwise(_refilled(found, _permuted_digits(digits, key, "ssn"))))
+        .when(found.rlike(r"^\d{3}-\d{2}-\d{4}$"), _social_security(found, digits, key))
         .otherwise(_card(found, digits, key))
     )
 
@@ -159,8 +179,11 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key of the session; without one, pseudonyms are reproducible by anyone."""
-    return spark.conf.get(KEY_SETTING, "no secret key set")
+    """The secret key of the session. Where none is set, a random one is drawn and kept for the
+    session: values stay linked within it, nobody can undo them, and later sessions give others."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
