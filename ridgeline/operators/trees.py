@@ -1,5 +1,4 @@
-"""Tree ensembles through MLlib: random forests, gradient-boosted trees and
-regression trees, with a partitioning that depends only on the row keys so a
+"""Tree ensembles through MLlib: gradient-boosted trees and regression trees, with a partitioning that depends only on the row keys so a
 fixed seed gives the same model on any input layout.
 
 MLlib bins each feature (``max_bins`` candidate splits) and caps depth at 30;
@@ -14,7 +13,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
@@ -42,17 +40,6 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
-def fit_forest(train: DataFrame, cols: Sequence[str], label: str, key: str, num_trees: int = 100,
-               seed: int = 42, max_depth: int = 30, max_bins: int = 32):
-    data = assemble(keyed_layout(train, key), cols)
-    clf = RandomForestClassifier(
-        featuresCol="features", labelCol=label, numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
-        minInstancesPerNode=1, featureSubsetStrategy="sqrt", subsamplingRate=1.0, bootstrap=True, seed=seed,
-        maxMemoryInMB=1024,
-    )
-    return clf.fit(data.withColumn(label, F.col(label).cast("double")))
-
-
 @dataclass
 class BoostedTrees:
     """Regression trees whose scaled outputs add up to the log odds of class 1."""

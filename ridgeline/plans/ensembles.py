@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import hash_uniform
 from ridgeline.functions.probability import binary_log_loss_term
-from ridgeline.operators import calibration, chunk_members, linear, metrics, naive_bayes, ranking, scaling, selection, splits, trees
+from ridgeline.operators import calibration, chunk_members, full_trees, linear, metrics, naive_bayes, ranking, scaling, selection, splits, trees
 from ridgeline.operators.ensemble import hard_vote_columns, soft_vote_columns
 from ridgeline.plans.models import fit_logistic, grid_search, load_imputed
 from ridgeline.session import cut_lineage, persist
@@ -93,10 +93,10 @@ def voting_comparison(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     split = _holdout(train, 0.33, seed)
     fit_part = split.filter(F.col("split") == "train")
     w = fit_logistic(fit_part)
-    forest = trees.fit_forest(fit_part, FEATURES, "target", "row_id", seed=seed)
+    forest = full_trees.fit_forest(fit_part, FEATURES, "target", "row_id", seed=seed)
     gnb = naive_bayes.fit_gaussian(fit_part, FEATURES, "target")
     scored = linear.predict_logistic(split, FEATURES, w, out="p_lr")
-    scored = trees.positive_probability(forest, scored, FEATURES, out="p_rf")
+    scored = full_trees.forest_probability(scored, forest, FEATURES, out="p_rf")
     scored = naive_bayes.score_gaussian(scored, gnb, FEATURES, out="p_gnb")
     probs = [F.col("p_lr"), F.col("p_rf"), F.col("p_gnb")]
     labels = [(p > 0.5).cast("int") for p in probs]
@@ -256,10 +256,11 @@ def train_and_submit(spark: SparkSession, data_dir: str, scaler: str | None = No
     return result
 
 
-def forest_scores(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def forest_scores(spark: SparkSession, data_dir: str, labelled_rows: int = full_trees.LABELLED_ROWS, seed: int = 42) -> DataFrame:
+    """Scores from a forest of full trees; ``labelled_rows`` bounds the training rows that it learns from."""
     train, score, _ = load_imputed(spark, data_dir)
-    model = trees.fit_forest(train, FEATURES, "target", "row_id", seed=seed)
-    return trees.positive_probability(model, score, FEATURES).select("t_id", "probability")
+    forest = full_trees.fit_forest(train, FEATURES, "target", "row_id", labelled_rows=labelled_rows, seed=seed)
+    return full_trees.forest_probability(score, forest, FEATURES).select("t_id", "probability")
 
 
 def boosted_tree_scores(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -152,7 +152,9 @@ def one_hot_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag sets per document (its language and its source), as one 0/1 column
-    per tag of the sorted vocabulary of all tags."""
+    per tag of the sorted vocabulary of all tags. Other characters than letters
+    and digits become _ in a column's name; where names then clash, later tags
+    get a number behind theirs."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source")
     tagged = docs.select(
         "doc_id",
@@ -161,5 +163,18 @@ def tag_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     vocab = [r[0] for r in tagged.select(F.explode("tags").alias("t")).distinct().orderBy("t").collect()]
     out = feat.tag_indicators(tagged, "tags", vocab, prefix="")
-    renamed = {v: "tag_" + "".join(ch if ch.isalnum() else "_" for ch in v) for v in vocab}
-    return out.withColumnsRenamed(renamed)
+    return out.toDF(*out.columns[: len(out.columns) - len(vocab)], *column_names(vocab))
+
+
+def column_names(tags: list[str]) -> list[str]:
+    """A column name for each tag, distinct also where case does not count."""
+    names, taken = [], set()
+    for tag in tags:
+        plain = name = "tag_" + "".join(ch if ch.isalnum() else "_" for ch in tag)
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{plain}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return names

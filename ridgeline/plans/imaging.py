@@ -406,39 +406,38 @@ def patient_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 PATIENT_FEATURES = ["mean_area", "max_area", "mean_eccentricity", "mean_diameter", "std_diameter", "centroid_row",
-                    "centroid_col", "region_count", "regions_per_slice", "slice_count"]
+                    "centroid_col", "region_count", "regions_per_slice"]
 
 
 def _fold_predictions(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     """Out-of-fold positive-class probabilities from a random forest (100
     trees) and boosted trees (100 of depth 3, rate 0.1); a fitting part with a
-    single class predicts that class with certainty."""
-    from ridgeline.operators import trees
+    single class predicts that class with certainty, an empty one neither."""
+    from ridgeline.operators import full_trees, trees
 
     label_counts = {(r["fold"], r["cancer"]): r["n"] for r in
                     rows.groupBy("fold", "cancer").agg(F.count(F.lit(1)).alias("n")).collect()}
 
-    def predicted(fold: int, name: str) -> DataFrame | None:
+    def predicted(fold: int, name: str) -> DataFrame:
         fit = rows.filter(F.col("fold") != fold)
         held = rows.filter(F.col("fold") == fold)
         fit_classes = sorted({c for (g, c), n in label_counts.items() if g != fold and n > 0})
-        if not fit_classes:
-            return None
-        if len(fit_classes) == 1:
-            scored = held.withColumn("probability", F.lit(float(fit_classes[0])))
+        if len(fit_classes) < 2:
+            scored = held.withColumn("probability", F.lit(float(fit_classes[0]) if fit_classes else 0.5))
+        elif name == "forest":
+            forest = full_trees.fit_forest(fit, PATIENT_FEATURES, "cancer", "patient_id", seed=seed)
+            scored = full_trees.forest_probability(held, forest, PATIENT_FEATURES)
         else:
-            if name == "forest":
-                model = trees.fit_forest(fit, PATIENT_FEATURES, "cancer", "patient_id", num_trees=100, seed=seed)
-            else:
-                model = trees.fit_boosted(fit, PATIENT_FEATURES, "cancer", "patient_id", seed=seed)
+            model = trees.fit_boosted(fit, PATIENT_FEATURES, "cancer", "patient_id", seed=seed)
             scored = trees.positive_probability(model, held, PATIENT_FEATURES)
         return scored.select("patient_id", "cancer", F.lit(name).alias("model"), "probability")
 
     # The fits are independent and made of many small jobs, so they run side by side.
     fits = [(fold, name) for fold in sorted({f for f, _ in label_counts}) for name in ("forest", "boosted")]
     with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
-        parts = [part for part in pool.map(lambda fit: predicted(*fit), fits) if part is not None]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+        parts = list(pool.map(lambda fit: predicted(*fit), fits))
+    nobody = rows.limit(0).select("patient_id", "cancer", F.lit("").alias("model"), F.lit(0.0).alias("probability"))
+    return reduce(DataFrame.unionByName, parts, nobody)
 
 
 def patient_classify(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
@@ -465,5 +464,8 @@ def patient_classify(spark: SparkSession, data_dir: str, folds: int = 3, seed: i
     losses = preds.groupBy("model").agg(
         log_loss("cancer", F.col("pred").cast("double")).alias("log_loss"),
         F.when(F.count("probability") > 0, log_loss("cancer", "probability")).alias("prob_log_loss"))
-    return report.join(losses, ["model"]).select(
-        "model", "label_class", "precision_score", "recall", "f1", "support", "log_loss", "prob_log_loss")
+    # Without patients there is nothing to count, but the report keeps its rows.
+    names = F.explode(F.array(*map(F.lit, ("forest", "boosted", "all_positive", "all_negative")))).alias("model")
+    every = rows.sparkSession.range(1).select(names).select("model", F.explode(F.array(*map(F.lit, ("0", "1", "weighted")))).alias("label_class"))
+    found = every.join(report, ["model", "label_class"], "left").join(losses, ["model"], "left").fillna(0, ["precision_score", "recall", "f1", "support"])
+    return found.select("model", "label_class", "precision_score", "recall", "f1", "support", "log_loss", "prob_log_loss")
