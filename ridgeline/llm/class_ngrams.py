@@ -14,10 +14,14 @@ How the work is spread:
 * Word counts cover every training text. The most frequent words (at most
   ``HEAD_WORDS``) travel to the tasks; all others are looked up by a shuffled
   join. What is left for that join holds no frequent word, hence no hot key.
-* Clustering needs bigram counts between at most ``UNITS`` units. A unit is one
-  frequent word, or all other words with the same last three bytes. Every word,
-  seen or not, therefore has a class, and the count table that reaches the
-  driver has at most ``UNITS`` squared cells however large the corpus is.
+* Clustering starts with the bigram counts between at most ``UNITS`` units. A unit
+  is one frequent word, or all other words with the same last three bytes. The
+  count table that reaches the driver has at most ``UNITS`` squared cells however
+  large the corpus is.
+* Then all frequent words move at once, each to the class that suits its own
+  neighbours best. How often a word stands beside which class is counted and added
+  up in Spark. Only words too rare to be among the ``HEAD_WORDS``, and words never
+  seen, take the class of their ending.
 """
 
 from __future__ import annotations
@@ -57,9 +61,10 @@ class ClassModel:
     train_words: int
     head: dict[bytes, int]
     head_min: int
-    units: dict[bytes, int]
     endings: dict[bytes, int]
     unit_class: np.ndarray
+    #: Class of each word of ``head``, in its order.
+    head_class: np.ndarray
     transition: np.ndarray
 
 
@@ -180,6 +185,94 @@ def exchange_classes(pairs: np.ndarray, end: int, classes: int = CLASSES, passes
     return label
 
 
+def _labelled(model: dict):
+    """A function from words to their places in ``head`` (-1 for others) and their classes."""
+    endings, unit_class = model["endings"], model["unit_class"]
+    index = {word: i for i, word in enumerate(model["head"].value)}
+    classes = np.append(model["head_class"], 0).astype(np.int64)
+
+    def label(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.array([index.get(w, -1) for w in words], np.int64)
+        found = classes[codes]
+        (tail,) = np.nonzero(codes < 0)
+        found[tail] = [unit_class[endings.get(words[i][-3:], len(unit_class) - 1)] for i in tail]
+        return codes, found
+
+    return label
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The words of some whole texts at a time, with an end mark after each text."""
+    words: list[bytes] = []
+    for batch in small(batches):
+        for text in utf8_texts(batch.column(0)):
+            words += space_words(text)
+            words.append(END)
+            if len(words) > _CHUNK_WORDS:
+                yield words
+                words = []
+    if words:
+        yield words
+
+
+def _class_pairs(model: dict, classes: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label, cells = _labelled(model), np.zeros(classes * classes, np.int64)
+        for words in _streams(batches):
+            _, found = label(words)
+            # The end mark has class 0, so it also stands before a stream.
+            cells += np.bincount(np.concatenate([[0], found[:-1]]) * classes + found, minlength=classes * classes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes * classes, dtype=np.int32)), pa.array(cells)], ["cell", "n"])
+
+    return count
+
+
+def _neighbour_classes(model: dict, classes: int):
+    """(word, side, n): how often each frequent word stands before (side below ``classes``) or after a class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _labelled(model)
+        cells = np.zeros(len(model["head_class"]) * 2 * classes, np.int32)
+        for words in _streams(batches):
+            codes, found = label(words)
+            (own,) = np.nonzero(codes >= 0)
+            np.add.at(cells, codes[own] * 2 * classes + np.append(found[1:], 0)[own], 1)
+            np.add.at(cells, codes[own] * 2 * classes + classes + np.concatenate([[0], found[:-1]])[own], 1)
+        (seen,) = np.nonzero(cells)
+        for start in range(0, len(seen), _CHUNK_WORDS):
+            part = seen[start : start + _CHUNK_WORDS]
+            columns = part // (2 * classes), part % (2 * classes), cells[part]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int32)) for c in columns], ["word", "side", "n"])
+
+    return count
+
+
+def best_classes(texts: DataFrame, model: dict, grid: np.ndarray) -> DataFrame:
+    """(word, best): for each frequent word the class in which its own neighbours raise the likelihood most.
+
+    ``grid`` counts class pairs. The gain is that of a small step towards a class, so
+    all words can be judged at once; words are their places in ``head``.
+    """
+    classes = len(grid)
+    log = np.log(grid + 0.5)
+    both = np.log(grid.sum(axis=1) + 0.5 * classes), np.log(grid.sum(axis=0) + 0.5 * classes)
+    # Rows: the class after a word, then the class before it. Columns: the class that the word might have.
+    gains = np.vstack([log.T - both[0], log - both[1]])
+    gains[:, 0] = -1e9
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = batch.column(1)
+            flat, of = sides.flatten(), np.repeat(np.arange(len(sides)), np.diff(sides.offsets.to_numpy()))
+            counts = np.zeros((len(sides), 2 * classes))
+            counts[of, flat.field("side").to_numpy()] = flat.field("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((counts @ gains).argmax(axis=1).astype(np.int32))], ["word", "best"])
+
+    beside = texts.mapInArrow(_neighbour_classes(model, classes), "word int, side int, n int").groupBy("word", "side").agg(F.sum("n").alias("n"))
+    # At most two entries per class for each word.
+    return beside.groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("sides")).mapInArrow(choose, "word int, best int")
+
+
 def fit(train: DataFrame, text: str = "text", units: int = UNITS, classes: int = CLASSES) -> ClassModel:
     """Count words, cluster them and estimate transitions from all training texts.
 
@@ -192,7 +285,9 @@ def fit(train: DataFrame, text: str = "text", units: int = UNITS, classes: int =
     counts = word_counts(train, text).checkpoint()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     head, head_min = _frequent(counts, HEAD_WORDS)
-    head.setdefault(END, 0)
+    # Few long texts have few end marks, which the limit for frequent words would leave out.
+    ends = counts.filter(F.col("word") == F.lit(END)).first()
+    head[END] = ends["n"] if ends else 0
 
     top = sorted((w for w in head if w != END), key=lambda w: (-head[w], w))[: units // 2 - 1]
     unit_of = {word: 1 + i for i, word in enumerate(top)}
@@ -200,17 +295,9 @@ def fit(train: DataFrame, text: str = "text", units: int = UNITS, classes: int =
     ending = F.substring("word", -3, 3).alias("ending")
     groups = (
         counts.filter(~named).groupBy(F.when(F.length("word") < 3, F.col("word")).otherwise(ending).alias("ending"))
-        .agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-        .orderBy(F.desc("n"), "ending").limit(units - 2 - len(top)).collect()
+        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(units - 2 - len(top)).collect()
     )
     ending_of = {bytes(r["ending"]): 1 + len(top) + i for i, r in enumerate(groups)}
-    tokens, words = np.zeros(units), np.zeros(units)
-    for word, u in unit_of.items():
-        tokens[u], words[u] = head[word], 1
-    for r in groups:
-        tokens[ending_of[bytes(r["ending"])]], words[ending_of[bytes(r["ending"])]] = r["n"], r["words"]
-    tokens[0], words[0] = head[END], 1
-    tokens[-1], words[-1] = total["n"] - tokens.sum(), max(0, total["words"] - words.sum())
     # The end mark is unit 0; get() in the tasks treats it as missing, and no word equals it.
     unit_of[END] = 0
 
@@ -223,13 +310,35 @@ def fit(train: DataFrame, text: str = "text", units: int = UNITS, classes: int =
 
     hot = np.eye(classes)[label]
     grid = hot.T @ pairs @ hot
-    mass = hot.T @ tokens + 0.5 * (hot.T @ words + 1)
+    words_in_order = list(head)
+    head_class = np.array([label[unit_of.get(w, ending_of.get(w[-3:], units - 1))] for w in words_in_order])
+    known = {"head": spark.sparkContext.broadcast(head), "endings": ending_of, "unit_class": label}
+    moved = best_classes(train.select(text), known | {"head_class": head_class}, grid)
+    for word, best in moved.collect():
+        if words_in_order[word] != END:
+            head_class[word] = best
+
+    grid = np.zeros(classes * classes)
+    cells = train.select(text).mapInArrow(_class_pairs(known | {"head_class": head_class}, classes), "cell int, n long")
+    for cell, n in cells.groupBy("cell").agg(F.sum("n")).collect():
+        grid[cell] = n
+    grid = grid.reshape(classes, classes)
+
+    # Rare words count for the class of their ending.
+    by_ending = F.when(ending.isin([bytearray(e) for e in ending_of]), F.substring("word", -3, 3)).alias("ending")
+    rare = counts.filter((F.col("n") < head_min) & (F.col("word") != F.lit(END))).groupBy(by_ending).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
+    tokens, words = np.bincount(head_class, list(head.values()), classes), np.bincount(head_class, minlength=classes).astype(float)
+    for r in rare.collect():
+        own = label[units - 1 if r["ending"] is None else ending_of[bytes(r["ending"])]]
+        tokens[own] += r["n"]
+        words[own] += r["words"]
+    mass = tokens + 0.5 * (words + 1)
     unigram = mass / mass.sum()
     seen = grid.sum(axis=1, keepdims=True)
     share = np.where(seen > 0, UNIGRAM_SHARE, 1.0)
     transition = (1 - share) * grid / np.maximum(seen, 1) + share * unigram
     return ClassModel(
-        counts, total["n"], total["words"], head, head_min, unit_of, ending_of, label, np.log10(transition / mass)
+        counts, total["n"], total["words"], head, head_min, ending_of, label, head_class, np.log10(transition / mass)
     )
 
 
@@ -237,21 +346,15 @@ def _scored(model: dict):
     """Per text: bounded sums for the words known here, and one row for each other word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, endings, size = model["head"].value, model["endings"], len(model["unit_class"])
-        index = {word: i for i, word in enumerate(head)}
-        count = np.array([*head.values(), 0], np.int64)
+        label_words, transition = _labelled(model), model["transition"]
+        count = np.array([*model["head"].value.values(), 0], np.int64)
         log = np.log10(count + 0.5)
         log[-1] = 0.0
-        unit_class, transition = model["unit_class"], model["transition"]
-        units = model["units"]
-        classes = np.array([unit_class[units.get(w, endings.get(w[-3:], size - 1))] for w in head] + [0], np.int64)
 
         def rows(ids: list[int], starts: list[int], words: list[bytes]) -> Iterator[pa.RecordBatch]:
-            codes = np.array([index.get(w, -1) for w in words], np.int64)
-            label = classes[codes]
+            codes, label = label_words(words)
             (tail,) = np.nonzero(codes < 0)
             rare = [words[i] for i in tail]
-            label[tail] = [unit_class[endings.get(w[-3:], size - 1)] for w in rare]
             before = np.concatenate([[0], label[:-1]])
             sums = [
                 np.add.reduceat(x, starts)
@@ -296,8 +399,8 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
     """
     spark = docs.sparkSession
     shared = {
-        "head": spark.sparkContext.broadcast(model.head), "endings": model.endings, "units": model.units,
-        "unit_class": model.unit_class, "transition": model.transition,
+        "head": spark.sparkContext.broadcast(model.head), "endings": model.endings,
+        "unit_class": model.unit_class, "head_class": model.head_class, "transition": model.transition,
     }
     parts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         _scored(shared),
