@@ -30,8 +30,3 @@ def hash32(seed: int, *cols: str | Column) -> Column:
 def hash_uniform(seed: int, *cols: str | Column) -> Column:
     """Seeded pseudo-uniform value in [0, 1)."""
     return hash32(seed, *cols) / F.lit(HASH_RANGE)
-
-
-def duckdb_hash32(seed: int, key_sql: str) -> str:
-    """The same hash as a DuckDB expression over ``key_sql`` (text)."""
-    return f"('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8))::BIGINT"

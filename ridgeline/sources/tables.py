@@ -198,7 +198,3 @@ def feature_columns(df: DataFrame) -> list[str]:
     """The featureN columns of a table, in numeric order."""
     found = [c for c in df.columns if re.fullmatch(r"feature\d+", c)]
     return sorted(found, key=lambda c: int(c[len("feature"):]))
-
-
-def features_array(cols: list[str]) -> F.Column:
-    return F.array(*[F.col(c).cast("double") for c in cols])
