@@ -8,9 +8,12 @@ bucket with a chance of at most 3 in a million: 40 at a similarity of 0.85, 70 a
 
 Texts with equal sets are one text from the start. Buckets are followed as stars
 (each text to the smallest id in its bucket), never as pairs. That joins whatever
-shares a bucket, directly or not, into candidate groups. Within each group the
-minima are compared first and full sets then confirm each link, so a link is
-never inferred. Groups of any size are dealt out in blocks that all meet.
+shares a bucket, directly or not, into candidate groups. A group that fits one task
+is compared there as a whole. In a larger one, such as pages that share much
+boilerplate, only texts of a common bucket meet if that moves fewer texts, so a text
+goes out at most about once per band however many pages there are. The minima are
+compared first and full sets then confirm each link, so a link is never inferred.
+Groups and buckets of any size are dealt out in blocks that all meet.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ PERCENT = 85
 SLACK = 0.10
 #: Shingles in one block of a candidate group, each text counting for 300 more.
 BLOCK_SHINGLES = 400_000
-#: Up to this many candidates go to every task that reads texts; more are joined by a shuffle.
+#: Up to this many places of candidates go to every task that reads texts; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 _BYTES = np.random.default_rng(20_001).integers(0, 2**63, 256, dtype=np.uint64)
@@ -142,11 +145,8 @@ def _signatures(n_bands: int):
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
-        sets = [shingles(text) for text in utf8_texts(batch.column(2))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["id", "grp", "n", "shingles"],
-        )
+        sets = [shingles(text).tobytes() for text in utf8_texts(batch.column(2))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())], ["id", "places", "shingles"])
 
 
 def _confirmed(percent: int):
@@ -185,6 +185,30 @@ def _confirmed(percent: int):
     return run
 
 
+def meeting_places(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, task, side): the tasks in which each text is compared with others.
+
+    ``members`` (id, n_shingles, bucket) are the texts of each shared bucket,
+    ``groups`` (id, grp) their candidate groups. Either a whole group meets or each
+    of its buckets does, whichever sends out fewer texts. Buckets with the same
+    members meet once.
+    """
+    load = F.col("n_shingles") + 300
+    copies = F.count("*") * F.ceil(F.sum(load) / F.lit(BLOCK_SHINGLES))
+    placed = members.join(groups, "id")
+    whole = placed.select("grp", "id", "n_shingles").distinct()
+    content = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("content")
+    buckets = placed.groupBy("grp", "bucket").agg(F.count("*").alias("n"), content, copies.alias("copies"))
+    buckets = buckets.groupBy("grp", "n", "content", "copies").agg(F.min("bucket").alias("bucket"))
+    together = whole.groupBy("grp").agg(copies.alias("together"))
+    apart = buckets.groupBy("grp").agg(F.sum("copies").alias("apart")).join(together, "grp").filter("apart < together").select("grp")
+    by_bucket = placed.join(buckets.join(apart, "grp", "left_semi").select("bucket"), "bucket", "left_semi")
+    meetings = whole.join(apart, "grp", "left_anti").select("id", "n_shingles", F.concat(F.lit("group "), "grp").alias("meeting")).unionByName(
+        by_bucket.select("id", "n_shingles", F.concat(F.lit("bucket "), "bucket").alias("meeting"))
+    )
+    return meet_in_blocks(meetings, "meeting", "id", load, BLOCK_SHINGLES).select("id", "task", "side")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -201,16 +225,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     signed = texts.mapInArrow(_signatures(band_count(percent)), "id long, n_shingles long, digest binary, bands array<long>").checkpoint()
 
     first = signed.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first")).checkpoint()
-    keys = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
+    keys = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    stars = keys.join(shared, "bucket").filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    groups = connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("grp")).checkpoint()
-
-    few = groups.count() <= BROADCAST_ROWS
-    found = texts.join(F.broadcast(groups) if few else groups, "id").select("id", "grp", "text")
-    sets = found.mapInArrow(_shingle_sets, "id long, grp long, n long, shingles binary").checkpoint()
-    dealt = by_task(meet_in_blocks(sets, "grp", "id", F.col("n") + 300, BLOCK_SHINGLES))
-    links = dealt.select("task", "side", "id", "shingles").mapInArrow(_confirmed(percent), "a long, b long")
+    members = keys.join(shared, "bucket").select("id", "n_shingles", "bucket", "least").checkpoint()
+    groups = connected_components(members.select(F.col("id").alias("a"), F.col("least").alias("b")))
+    placed = meeting_places(members.drop("least"), groups.select(F.col("node").alias("id"), F.col("component").alias("grp")).checkpoint()).checkpoint()
+
+    few = placed.count() <= BROADCAST_ROWS
+    places = placed.groupBy("id").agg(F.collect_list(F.struct("task", "side")).alias("places"))
+    found = texts.join(F.broadcast(places) if few else places, "id").select("id", "places", "text")
+    sets = found.mapInArrow(_shingle_sets, "id long, places array<struct<task: string, side: int>>, shingles binary")
+    dealt = sets.select("id", "shingles", F.explode("places").alias("place")).select("place.task", "place.side", "id", "shingles")
+    links = by_task(dealt).mapInArrow(_confirmed(percent), "a long, b long")
     merged = connected_components(links).withColumnRenamed("node", "first")
 
     component = F.coalesce("component", "first", "id")
