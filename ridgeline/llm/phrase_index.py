@@ -10,7 +10,8 @@ Matching goes from rare to common. The postings of an anchor, moved back by its
 offset in the item, give places where the item might start. The list of the
 second-rarest term, moved by its own offset, confirms or drops them. Only what is
 left is compared word by word, and runs of matching words of at least a window's
-length are exact matches.
+length are exact matches. Proximity matches allow words to be put in, left out or
+replaced: most words of a window stand in order, each near its place.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from ridgeline.session import ensure_checkpoint_dir, ship_package
 WINDOW = 10
 #: Benchmark text handled per pass over the corpus; a larger benchmark takes more passes.
 PASS_BYTES = 4_000_000
+#: Share of a window's words that a proximity match must hold in order.
+NEAR_SHARE = 0.8
 _CHUNK_WORDS = 200_000
 
 
@@ -87,13 +90,13 @@ def _postings(terms: dict[bytes, int], anchors: np.ndarray, reach: int):
     return run
 
 
-def _rarest_two(codes: np.ndarray, counts: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """Offsets of the rarest and the second-rarest term of each window of an item, without repeats."""
+def _rare_pairs(codes: np.ndarray, counts: np.ndarray, window: int, ranks: tuple[tuple[int, int], ...]) -> list[tuple[int, int]]:
+    """Offsets of the terms with the given ranks, 0 for the rarest, in each window of an item, without repeats."""
     size = min(window, len(codes))
     found = set()
     for start in range(len(codes) - size + 1):
         order = np.argsort(counts[codes[start : start + size]], kind="stable") + start
-        found.add((int(order[0]), int(order[min(1, size - 1)])))
+        found |= {(int(order[min(a, size - 1)]), int(order[min(b, size - 1)])) for a, b in ranks}
     return sorted(found)
 
 
@@ -125,6 +128,20 @@ def exact_runs(postings: DataFrame, starts: DataFrame, items: DataFrame, window:
     )
 
 
+def near_passages(postings: DataFrame, starts: DataFrame, items: DataFrame, slack: int, window: int = WINDOW) -> DataFrame:
+    """(id, item, start): the starts from which ``NEAR_SHARE`` of a window's words stand in order, each within ``slack`` words of its place."""
+    place = F.col("start") + F.col("offset")
+    near = starts.join(items, "item").select(
+        "id", "item", "start", "offset", "n_item", "term", F.explode(F.sequence(place - slack, place + slack)).alias("pos")
+    )
+    found = near.join(postings, ["id", "pos", "term"]).groupBy("id", "item", "start", "n_item", "offset").agg(F.min("pos").alias("pos"))
+    along = W.partitionBy("id", "item", "start").orderBy("offset")
+    before = F.max("pos").over(along.rowsBetween(W.unboundedPreceding, -1))
+    ordered = found.withColumn("ordered", F.coalesce(F.col("pos") > before, F.lit(True)).cast("int"))
+    held = ordered.withColumn("held", F.sum("ordered").over(along.rangeBetween(1 - window, 0)))
+    return held.filter(F.col("held") >= NEAR_SHARE * F.least(F.lit(window), "n_item")).select("id", "item", "start").distinct()
+
+
 def _benchmark_pass(docs: DataFrame, items: list[tuple[int, bytes]], window: int, slack: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Postings, exact runs and proximity matches of one bounded part of the benchmark."""
     spark = docs.sparkSession
@@ -134,19 +151,24 @@ def _benchmark_pass(docs: DataFrame, items: list[tuple[int, bytes]], window: int
     counts = np.zeros(len(terms) + 1, np.int64)
     for row in docs.select("text").mapInArrow(_term_counts(terms), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         counts[row["term"]] = row["n"]
-    anchors = [
-        (i, int(codes[a]), a, int(codes[b]), b - a) for i, codes in coded for a, b in _rarest_two(codes, counts, window)
-    ]
+
+    def anchors(*ranks: tuple[int, int]) -> list[tuple[int, int, int, int, int]]:
+        return [(i, int(codes[a]), a, int(codes[b]), b - a) for i, codes in coded for a, b in _rare_pairs(codes, counts, window, ranks)]
+
+    exact_pairs = anchors((0, 1))
+    # Of the three rarest words of a window, two are left when any one word is replaced.
+    near_pairs = anchors((0, 1), (0, 2), (1, 2)) if slack else exact_pairs
     is_anchor = np.zeros(len(terms) + 1, bool)
-    is_anchor[[a[1] for a in anchors]] = True
+    is_anchor[[a[1] for a in near_pairs]] = True
     postings = docs.select("id", "text").mapInArrow(_postings(terms, is_anchor, window - 1 + slack), "id long, pos int, term int").checkpoint()
 
-    anchor_rows = spark.createDataFrame(anchors, "item int, term1 int, offset1 int, term2 int, gap int")
+    exact_rows, near_rows = (spark.createDataFrame(x, "item int, term1 int, offset1 int, term2 int, gap int") for x in (exact_pairs, near_pairs))
     places = [(i, o, int(t), len(codes)) for i, codes in coded for o, t in enumerate(codes)]
     item_rows = spark.createDataFrame(places, "item int, offset int, term int, n_item int")
     found = postings.filter("pos >= 0")
-    starts = aligned(found, anchor_rows)
-    return postings, exact_runs(found, starts, item_rows, window), aligned(found, anchor_rows, slack) if slack else starts
+    starts = aligned(found, exact_rows)
+    near = near_passages(found, aligned(found, near_rows, slack), item_rows, slack, window) if slack else starts
+    return postings, exact_runs(found, starts, item_rows, window), near
 
 
 def passage_matches(
@@ -157,7 +179,9 @@ def passage_matches(
 
     Words are lower-cased runs of letters and digits. An exact run covers at
     least ``window`` consecutive words of an item, or the whole of a shorter one;
-    ``low`` and ``high`` are word positions from 0. Null and empty texts have no
+    ``low`` and ``high`` are word positions from 0. A proximity match holds at least
+    two of the three rarest words of a window and most others, in order, each within
+    ``slack`` words of its place; without ``slack`` only the two rarest are compared. Null and empty texts have no
     words, and items without words match nothing. Items may repeat.
     """
     spark = docs.sparkSession
@@ -183,14 +207,15 @@ def passage_matches(
     return words, runs, near
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, slack: int = 0) -> DataFrame:
     """(key, n_words, n_hit, n_items, items_sha256, contaminated) for every row of ``docs``.
 
     ``n_hit`` counts the words inside any exact run, ``n_items`` the benchmark
     items found, ``items_sha256`` is the digest of their sorted, comma-joined ids.
+    With ``slack``, ``n_near`` counts the items that have a proximity match or an exact one.
     ``key`` must be a unique long; other columns are ignored.
     """
-    words, runs, _ = passage_matches(docs, benchmark, key, text, window=window)
+    words, runs, near = passage_matches(docs, benchmark, key, text, window=window, slack=slack)
     runs = runs.checkpoint()
     hits = (
         runs.select("id", "low", "high").distinct().select("id", F.explode(F.sequence("low", "high")).alias("pos"))
@@ -198,12 +223,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     )
     items = runs.select("id", "item").distinct().groupBy("id").agg(F.array_sort(F.collect_list("item")).alias("items"))
     listed = F.coalesce("items", F.array().cast("array<string>"))
-    return words.join(hits, "id", "left").join(items, "id", "left").select(
+    found = words.join(hits, "id", "left").join(items, "id", "left")
+    more = []
+    if slack:
+        either = near.select("id", "item").unionByName(runs.select("id", "item")).distinct()
+        found = found.join(either.groupBy("id").agg(F.count("*").alias("n_near")), "id", "left")
+        more = [F.coalesce("n_near", F.lit(0)).alias("n_near")]
+    return found.select(
         F.col("id").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
-        F.sha2(F.array_join(listed, ",").cast("binary"), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"),
+        F.sha2(F.array_join(listed, ",").cast("binary"), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"), *more,
     )
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find benchmark passages in every document."""
-    return contamination(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Find benchmark passages in every document, word for word and with a word put in, left out or replaced."""
+    docs, benchmark = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark, slack=1)

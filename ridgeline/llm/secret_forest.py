@@ -7,8 +7,10 @@ findings judges each by its length, its mix of characters, how probable
 its character transitions are in ordinary words, how much of it a dictionary
 covers, the path it came from and the words next to it.
 
-The dictionary holds the most frequent words of all texts and gives the character
-transitions. Paths and neighbouring words enter as log odds learned from one half
+The dictionary holds the words that occur in at least one of 2,000 texts and gives
+the character transitions. A token's own features are worked out inside its row, so
+embedded files of a million characters take time in proportion to their length.
+Neighbouring words are the nearest ones within 60 characters. Paths and neighbouring words enter as log odds learned from one half
 of the labelled findings; the forest is fitted on the other half. All steps are
 DataFrame operations; only candidates, not texts, are shuffled.
 """
@@ -25,7 +27,9 @@ from ridgeline.session import ensure_checkpoint_dir
 TOKEN = r"(?<![\p{L}\p{N}+/_-])(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
 #: Bound on the labelled findings that are learned from.
 LABELLED_ROWS = 50_000
-DICTIONARY_WORDS = 5_000
+#: Share of all texts that hold a word of the dictionary. It bounds the dictionary at 2,000 times the mean number of words in a text.
+DICTIONARY_SHARE = 1 / 2_000
+_ALPHABET = 26
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -40,26 +44,44 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     return near.select("id", "x.place", "x.finding", F.coalesce("path", F.lit("")).alias("path"), "x.before", "x.after")
 
 
-def frequent_words(docs: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> DataFrame:
-    """(word, n): the most frequent words of at least three letters, by the number of texts that hold them."""
+def frequent_words(docs: DataFrame, text: str = "text", share: float = DICTIONARY_SHARE) -> DataFrame:
+    """(word, n): the words of at least three letters that ``share`` of all texts hold, with the number of those texts."""
     found = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))).alias("word")).filter("length(word) >= 3")
-    return found.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words)
+    return found.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= share * docs.count())
 
 
-def _shaped(found: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The candidates among ``found`` with ``shape``: features of the finding alone."""
+def _transition_table(dictionary: DataFrame) -> DataFrame:
+    """One row: ``likely``, the log share of each pair of letters a-z in the dictionary's texts; null where a pair is unseen."""
     letters = dictionary.select("n", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("i"), "word")
     pairs = letters.groupBy(F.col("word").substr(F.col("i"), F.lit(2)).alias("pair")).agg(F.sum("n").alias("n"))
-    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
-    likely = pairs.join(F.broadcast(total)).select("pair", F.log((F.col("n") + 1) / (F.col("total") + 1000)).alias("likely"))
-
-    each = found.select("finding").distinct()
-    moves = each.select("finding", F.explode(F.sequence(F.lit(1), F.length("finding") - 1)).alias("i"))
-    moves = moves.select("finding", F.lower(F.col("finding").substr(F.col("i"), F.lit(2))).alias("pair"))
-    transitions = moves.join(F.broadcast(likely), "pair", "left").groupBy("finding").agg(F.avg(F.coalesce("likely", F.lit(-16.0))).alias("transitions"))
-    pieces = each.select("finding", F.explode(F.regexp_extract_all(F.lower("finding"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
+    code = F.when(F.col("pair").rlike("^[a-z]{2}$"), (F.ascii("pair") - 97) * _ALPHABET + F.ascii(F.substring("pair", 2, 1)) - 97)
+    known = F.map_from_entries(F.collect_list(F.when(code.isNotNull(), F.struct(code, F.col("n")))))
+    table = pairs.agg(known.alias("known"), F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    every = F.sequence(F.lit(0), F.lit(_ALPHABET**2 - 1))
+    return table.select(F.transform(every, lambda i: F.log((F.col("known")[i] + 1) / (F.col("total") + 1000))).alias("likely"))
+
+
+def _mean_transition(finding: Column, likely: Column) -> Column:
+    """Mean of ``likely`` over neighbouring characters; -16 for pairs that it lacks."""
+    codes = F.transform(F.split(F.lower(finding), ""), lambda c: F.ascii(c) - 97)
+
+    def letter(code: Column) -> Column:
+        return code.between(0, _ALPHABET - 1)
+
+    moves = F.zip_with(
+        F.slice(codes, F.lit(1), F.length(finding) - 1), F.slice(codes, F.lit(2), F.length(finding) - 1),
+        lambda a, b: F.coalesce(F.when(letter(a) & letter(b), F.get(likely, a * _ALPHABET + b)), F.lit(-16.0)),
+    )
+    return F.aggregate(moves, F.lit(0.0), lambda total, x: total + x) / (F.length(finding) - 1)
+
+
+def _shaped(found: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The candidates among ``found`` with ``shape``: features of the finding alone."""
+    each = found.select("finding").distinct().withColumn("token", F.sha2(F.col("finding").cast("binary"), 256))
+    pieces = each.select("token", F.explode(F.regexp_extract_all(F.lower("finding"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
     # Words as long as a candidate don't count: a key that is in the texts would be its own dictionary word.
-    covered = pieces.filter("length(word) < 16").join(F.broadcast(dictionary.select("word")), "word").groupBy("finding").agg(F.sum(F.length("word")).alias("covered"))
+    covered = pieces.filter("length(word) < 16").join(F.broadcast(dictionary.select("word")), "word").groupBy("token").agg(F.sum(F.length("word")).alias("covered"))
+    each = each.join(F.broadcast(_transition_table(dictionary))).withColumn("transitions", _mean_transition(F.col("finding"), F.col("likely"))).drop("likely")
     n = F.length("finding").cast("double")
 
     def share(pattern: str) -> Column:
@@ -71,7 +93,7 @@ def _shaped(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     letters_covered = F.coalesce("covered", F.lit(0)) / F.regexp_count("finding", F.lit("[A-Za-z]"))
     unusual = F.col("finding").rlike("[0-9]|[a-z][A-Z]") | (letters_covered < 0.5)
-    shapes = each.join(transitions, "finding").join(covered, "finding", "left").filter(unusual).select("finding", shape.alias("shape"))
+    shapes = each.join(covered, "token", "left").filter(unusual).select("finding", shape.alias("shape"))
     return found.join(shapes, "finding")
 
 
