@@ -156,8 +156,8 @@ def _benchmark_pass(docs: DataFrame, items: list[tuple[int, bytes]], window: int
         return [(i, int(codes[a]), a, int(codes[b]), b - a) for i, codes in coded for a, b in _rare_pairs(codes, counts, window, ranks)]
 
     exact_pairs = anchors((0, 1))
-    # Of the three rarest words of a window, two are left when any one word is replaced.
-    near_pairs = anchors((0, 1), (0, 2), (1, 2)) if slack else exact_pairs
+    # The rarest word alone is an anchor, so near matches need no more postings than exact ones.
+    near_pairs = anchors((0, 1), (0, 2)) if slack else exact_pairs
     is_anchor = np.zeros(len(terms) + 1, bool)
     is_anchor[[a[1] for a in near_pairs]] = True
     postings = docs.select("id", "text").mapInArrow(_postings(terms, is_anchor, window - 1 + slack), "id long, pos int, term int").checkpoint()
@@ -179,8 +179,8 @@ def passage_matches(
 
     Words are lower-cased runs of letters and digits. An exact run covers at
     least ``window`` consecutive words of an item, or the whole of a shorter one;
-    ``low`` and ``high`` are word positions from 0. A proximity match holds at least
-    two of the three rarest words of a window and most others, in order, each within
+    ``low`` and ``high`` are word positions from 0. A proximity match holds the
+    rarest word of a window, one of the next two and most others, in order, each within
     ``slack`` words of its place; without ``slack`` only the two rarest are compared. Null and empty texts have no
     words, and items without words match nothing. Items may repeat.
     """
