@@ -1,24 +1,24 @@
 """Exact similarity join of term sets, without comparing all pairs.
 
-Two sets with a Jaccard similarity of at least t share one of the first
-``n - ceil(t * n) + 1`` terms of each, whatever order the terms are put in. With
-the rarest terms first, few sets meet in any term. What meets is then cut by size:
-similar sets differ in size by at most the factor t, and the places of the shared
-term bound how many terms can still be common. Only what is left is compared in full.
-
-The order needs counts of frequent terms alone. A term that makes up at least one in
-``FREQUENT`` of all entries is frequent, so there can't be more than that many, and
-their counts go to every task.
+Two sets of n and m terms with a Jaccard similarity of at least t differ in at most
+``d = (n + m) (1 - t) / (1 + t)`` terms. If all terms are dealt into d + g parts by
+their hash, at least g parts are therefore the same in both sets. Sets meet where g
+parts are equal, which takes several terms in common: few sets meet by chance, also
+when the vocabulary is small. A 64-bit sketch then shows where more than d terms
+differ, before anything is moved. Only what is left is compared in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.session import cut_lineage
 
+#: A term that makes up at least one in this many of all entries is frequent; there can't be more such terms.
 FREQUENT = 50_000
+#: Up to this many different terms, two equal parts are asked for.
+_PAIRED = 4
 
 
 def frequent_terms(sets: DataFrame) -> DataFrame:
@@ -28,20 +28,28 @@ def frequent_terms(sets: DataFrame) -> DataFrame:
     return counts.filter(F.col("n") >= max(2.0, total / FREQUENT))
 
 
-def _prefixes(sets: DataFrame, frequent: DataFrame, least: int, of: int) -> DataFrame:
-    """(id, size, term, at): the first terms of each set, rarest first, that a similar set must meet."""
-    entries = sets.select("id", F.size("terms").alias("size"), F.explode("terms").alias("term"))
-    rarity = F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.xxhash64("term").alias("hash"), "term")
-    ordered = entries.join(F.broadcast(frequent), "term", "left").groupBy("id", "size").agg(F.sort_array(F.collect_list(rarity)).alias("terms"))
-    length = F.col("size") - F.expr(f"cast((size * {least} + {of - 1}) div {of} as int)") + 1
-    return ordered.select("id", "size", F.posexplode(F.slice("terms", F.lit(1), length)).alias("at", "x")).select("id", "size", "at", "x.term")
+def _signatures(sets: DataFrame, least: int, of: int) -> DataFrame:
+    """(id, size, sketch, differing, signature): equal signatures of two sets mean equal parts.
 
+    ``differing`` is how many terms may differ; a set has signatures for each number
+    that a partner's size can lead to."""
 
-def _size_class(size: Column, least: int, of: int) -> Column:
-    """Classes so wide that similar sets are in the same one or in neighbouring ones."""
-    if least == of:
-        return size
-    return F.floor(F.log(size.cast("double")) / F.log(F.lit(of / least)) + 1e-9).cast("int")
+    def allowed(sizes: str) -> str:
+        return f"(({sizes}) * {of - least}) div {of + least}"
+
+    sets = sets.select("id", F.size("terms").alias("size"), F.transform("terms", lambda t: F.xxhash64(t)).alias("hashes"))
+    bits = F.aggregate("hashes", F.lit(0).cast("long"), lambda seen, h: seen.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 32), F.lit(64)).cast("int"))))
+    smallest, largest = f"(size * {least} + {of - 1}) div {of}", f"(size * {of}) div {least}"
+    levels = F.explode(F.expr(f"sequence({allowed('size + ' + smallest)}, {allowed('size + ' + largest)})")).alias("differing")
+    sets = sets.select("id", "size", "hashes", bits.alias("sketch"), levels)
+
+    paired = F.col("differing").between(1, _PAIRED)
+    count = (F.col("differing") + F.when(paired, 2).otherwise(1)).cast("int")
+    sets = sets.withColumn("count", count).withColumn("parts", F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda i: F.xxhash64(i, F.aggregate(
+        F.filter("hashes", lambda h: F.pmod(h, F.col("count")) == i), F.lit(0).cast("long"), lambda seen, h: seen.bitwiseXOR(h)))))
+    pairs = F.flatten(F.transform("parts", lambda a, i: F.transform(F.slice("parts", i + 2, F.col("count")), lambda b: F.xxhash64(a, b))))
+    return sets.select("id", "size", "sketch", "differing", F.explode(F.when(paired, pairs).otherwise(F.col("parts"))).alias("signature"))
 
 
 def similar_sets(left: DataFrame, right: DataFrame, least: int = 4, of: int = 5) -> DataFrame:
@@ -52,16 +60,11 @@ def similar_sets(left: DataFrame, right: DataFrame, least: int = 4, of: int = 5)
     in one of them all match the same ones.
     """
     left, right = (cut_lineage(side.filter("size(terms) > 0").select("id", "terms")) for side in (left, right))
-    frequent = cut_lineage(frequent_terms(left.select("terms").unionByName(right.select("terms"))))
-    a, b = (_prefixes(side, frequent, least, of) for side in (left, right))
-    band = _size_class(F.col("size"), least, of)
-    a = a.select(F.col("id").alias("left_id"), F.col("size").alias("n"), F.col("at").alias("i"), "term", F.explode(F.array(band - 1, band, band + 1)).alias("band"))
-    b = b.select(F.col("id").alias("right_id"), F.col("size").alias("m"), F.col("at").alias("j"), "term", band.alias("band"))
-    # n + m terms with a share of least/of in common have at least this many shared ones.
-    possible = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
-    meeting = a.join(b, ["term", "band"]).filter(possible * (least + of) >= (F.col("n") + F.col("m")) * least)
-    # All shared terms follow the first of them, so a similar pair passes the bound at least there.
-    candidates = meeting.select("left_id", "right_id").distinct()
+    a, b = (_signatures(side, least, of) for side in (left, right))
+    a = a.select(F.col("id").alias("left_id"), F.col("size").alias("n"), F.col("sketch").alias("x"), "differing", "signature")
+    b = b.select(F.col("id").alias("right_id"), F.col("size").alias("m"), F.col("sketch").alias("y"), "differing", "signature")
+    fits = F.expr(f"differing = ((n + m) * {of - least}) div {of + least} and n * {of} >= m * {least} and m * {of} >= n * {least} and bit_count(x ^ y) <= differing")
+    candidates = a.join(b, ["differing", "signature"]).filter(fits).select("left_id", "right_id").distinct()
 
     pairs = candidates.join(left.select(F.col("id").alias("left_id"), F.col("terms").alias("a")), "left_id").join(
         right.select(F.col("id").alias("right_id"), F.col("terms").alias("b")), "right_id")

@@ -46,11 +46,12 @@ def closest_known(texts: DataFrame, known: DataFrame) -> DataFrame:
     """
     named = F.sha2(F.array_join("terms", " "), 256)
     texts = cut_lineage(texts.withColumn("id", named))
-    asked = texts.groupBy("id").agg(F.first("terms").alias("terms"))
+    # Short numbers stand for the sets while they are compared.
+    asked = cut_lineage(texts.groupBy("id").agg(F.first("terms").alias("terms")).select(F.col("id").alias("set"), F.monotonically_increasing_id().alias("id"), "terms"))
     first = known.withColumn("set", named).groupBy("set").agg(F.min("qid").alias("id"), F.first("terms").alias("terms"))
     found = similar_sets(asked, first)
     best = found.groupBy(F.col("left_id").alias("id")).agg(F.max(F.struct("similarity", (-F.col("right_id")).alias("order"))).alias("best"))
-    best = best.select("id", (-F.col("best.order")).alias("qid"), F.col("best.similarity").alias("similarity"))
+    best = best.join(asked.select("id", "set"), "id").select(F.col("set").alias("id"), (-F.col("best.order")).alias("qid"), F.col("best.similarity").alias("similarity"))
     return texts.join(best, "id", "left").drop("id")
 
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from ridgeline.operators.similar_sets import similar_sets
+from ridgeline.operators.similar_sets import _signatures, similar_sets
 
 
 @pytest.mark.parametrize("least, of", [(4, 5), (1, 2), (9, 10), (1, 1)])
@@ -35,3 +35,11 @@ def test_empty_tables_have_no_similar_sets(spark):
     none = spark.createDataFrame([], "id long, terms array<string>")
     some = spark.createDataFrame([(1, ["a"])], "id long, terms array<string>")
     assert similar_sets(none, some).count() == similar_sets(some, none).count() == 0
+
+
+def test_few_sets_meet_when_the_vocabulary_is_small(spark):
+    draw = random.Random(8)
+    sets = sorted({tuple(sorted(draw.sample([f"w{i}" for i in range(60)], 10))) for _ in range(1000)})
+    signed = _signatures(spark.createDataFrame([*enumerate(map(list, sets))], "id long, terms array<string>"), 4, 5)
+    meeting = signed.join(signed.withColumnRenamed("id", "other"), ["differing", "signature"]).filter("id < other")
+    assert meeting.count() < 2 * len(sets)
