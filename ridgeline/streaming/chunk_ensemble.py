@@ -3,8 +3,8 @@
 Training rows arrive as a Structured Streaming file source with the table's
 declared schema. Each micro-batch appends its rows to a state table in the
 job's state folder; exact copies (late re-deliveries) collapse on ``row_id``
-when the state is read, so a repeated row changes nothing. The distinct rows
-are imputed at their current means and cut into chunks by ``row_id`` rank;
+when the state is read, so a repeated row changes nothing. Whenever the rows
+have doubled, and when the input is exhausted, the distinct rows are imputed at their current means and cut into chunks by ``row_id`` rank;
 a fingerprint per chunk (row count and the xor of row hashes) shows which
 chunks changed, and only those are refitted. Members are upserted by
 ``chunk_id``: a new members version keeps the unchanged members and replaces
@@ -102,7 +102,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def run_stream(spark: SparkSession, data_dir: str, state: ChunkEnsembleState, size: int = 1000, seed: int = 42,
                max_files_per_trigger: int = 1) -> None:
     """Consume every available training file, one micro-batch per
-    ``max_files_per_trigger`` files, then stop (``availableNow``)."""
+    ``max_files_per_trigger`` files, then stop (``availableNow``).
+
+    A late row can shift all chunks, so members are refitted from all rows. That is
+    done whenever the arrived rows have doubled, and at the end: however many files
+    there are, the refits together read a few times the rows of the table."""
     path = table_path(data_dir, "train_rows")
     reader = spark.readStream.schema(SCHEMAS["train_rows"]).option("maxFilesPerTrigger", max_files_per_trigger)
     if not _is_directory(spark, path):
@@ -111,9 +115,15 @@ def run_stream(spark: SparkSession, data_dir: str, state: ChunkEnsembleState, si
         path = os.path.dirname(path)
     source = reader.parquet(path)
 
+    fitted = 0
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        nonlocal fitted
         batch.write.mode("append").parquet(state.rows)
-        refit_changed_chunks(state, size, seed)
+        arrived = spark.read.schema(SCHEMAS["train_rows"]).parquet(state.rows).count()
+        if arrived >= 2 * fitted:
+            refit_changed_chunks(state, size, seed)
+            fitted = arrived
 
     query = (
         source.writeStream.foreachBatch(upsert)
@@ -122,6 +132,7 @@ def run_stream(spark: SparkSession, data_dir: str, state: ChunkEnsembleState, si
         .start()
     )
     query.awaitTermination()
+    refit_changed_chunks(state, size, seed)
 
 
 def score_with_members(spark: SparkSession, data_dir: str, state: ChunkEnsembleState) -> DataFrame:

@@ -64,3 +64,13 @@ def test_several_deliveries_with_late_and_repeated_rows(spark, sf001, batch_resu
     assert np.allclose(got.p1, batch_result.p1, atol=1e-12)
     members = _members(spark, state)
     assert members.count() == members.select("chunk_id").distinct().count()
+
+
+def test_members_are_refitted_when_the_rows_have_doubled(spark, sf001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-deliveries-", dir="/tmp")
+    folder = os.path.join(root, "train_rows.parquet")
+    spark.read.schema(SCHEMAS["train_rows"]).parquet(table_path(sf001, "train_rows")).repartition(12).write.parquet(folder)
+    seen, refit = [], ce.refit_changed_chunks
+    monkeypatch.setattr(ce, "refit_changed_chunks", lambda *args: seen.append(refit(*args)))
+    ce.run_stream(spark, root, ce.ChunkEnsembleState(spark, os.path.join(root, "state")))
+    assert len(seen) <= 6
