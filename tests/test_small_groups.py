@@ -17,6 +17,15 @@ def test_patients_are_reported_when_there_are_hardly_any(spark, tmp_path, patien
     assert len(rows) == 12 and {r["support"] for r in rows if r["label_class"] == "1"} == {patients}
 
 
+def test_regions_are_found_once_for_all_models(spark, tmp_path, monkeypatch):
+    for name, rows in (("mask_scores", [("s", 0, 1, 4, 4, [0.0] * 15 + [1.0])]), ("patients", [(1, 1)])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folded, deal = [], imaging.splits.stratified_folds
+    monkeypatch.setattr(imaging.splits, "stratified_folds", lambda rows, *args: folded.append(rows) or deal(rows, *args))
+    imaging.patient_classify(spark, str(tmp_path))
+    assert not folded[0].inputFiles()
+
+
 def test_tags_that_differ_in_punctuation_keep_their_own_columns(spark, tmp_path):
     rows = [(1, "t", "en", "a-b", 1), (2, "t", None, "a_b", 1), (3, "t", "en", "A b", 1)]
     spark.createDataFrame(rows, SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
