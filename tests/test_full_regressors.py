@@ -9,6 +9,7 @@ from ridgeline.operators import trees
 
 def test_full_trees_tell_all_training_rows_apart(spark, monkeypatch):
     monkeypatch.setattr(trees, "UPPER_LEVELS", 2)
+    monkeypatch.setattr(trees, "LEAF_ROWS", 100)
     rng = np.random.default_rng(5)
     labels = rng.integers(0, 2, 30).astype(float)
     values = [(i, float(i % 30), float(labels[i % 30])) for i in range(240)]
