@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,15 @@ def folded_tokens(text_column: str) -> F.Column:
 
 
 def _ratio(part: F.Column, whole: F.Column) -> F.Column:
-    return F.when(whole > 0, part / whole).otherwise(0.0)
+    """Their quotient, 0 for an empty whole; neither is worked out twice."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def _once(rows: DataFrame, **columns: F.Column) -> DataFrame:
+    """``rows`` with more columns, worked out once for each row however often they are used later.
+
+    Spark would otherwise put a column's expression wherever the column is used."""
+    return rows.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
 
 
 def pair_features(pairs: DataFrame, key: str, frequent: DataFrame, entries: int) -> DataFrame:
@@ -98,23 +107,23 @@ def pair_features(pairs: DataFrame, key: str, frequent: DataFrame, entries: int)
     are for one of the term. Terms too rare to be in ``frequent`` weigh alike.
     """
     kept = [c for c in pairs.columns if c not in (key, "question1", "question2")]
-    sides = pairs.select(key, *kept, folded_tokens("question1").alias("a"), folded_tokens("question2").alias("b"))
+    sides = _once(pairs.select(key, *kept, "question1", "question2"), a=folded_tokens("question1"), b=folded_tokens("question2"))
 
     def steps(tokens: str) -> F.Column:
         """Each token with the one after it."""
         return F.zip_with(F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))), F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), lambda x, y: F.concat_ws(" ", x, y))
 
-    def alike(a: F.Column, b: F.Column) -> F.Column:
-        return _ratio(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
-
+    sides = _once(
+        sides.drop("question1", "question2"), both=F.array_intersect("a", "b"), either=F.array_union("a", "b"), steps_a=steps("a"), steps_b=steps("b"),
+    )
     short, long = F.least(F.size("a"), F.size("b")), F.greatest(F.size("a"), F.size("b"))
     plain = {
-        "equal": (F.col("a") == F.col("b")).cast("double"), "shared_terms": alike(F.col("a"), F.col("b")), "shared_steps": alike(steps("a"), steps("b")),
+        "equal": (F.col("a") == F.col("b")).cast("double"), "shared_terms": _ratio(F.size("both"), F.size("either")),
+        "shared_steps": _ratio(F.size(F.array_intersect("steps_a", "steps_b")), F.size(F.array_union("steps_a", "steps_b"))),
         "longer": F.log1p(long.cast("double")), "length_ratio": _ratio(short, long),
     }
-    term = F.explode_outer(F.array_union("a", "b")).alias("term")
-    rows = sides.select(key, *kept, *(c.cast("double").alias(n) for n, c in plain.items()), "a", "b", term)
-    rows = rows.select(key, *kept, *plain, "term", (F.array_contains("a", F.col("term")) & F.array_contains("b", F.col("term"))).alias("both"))
+    rows = _once(sides, **{n: c.cast("double") for n, c in plain.items()}).select(key, *kept, *plain, "both", F.explode_outer("either").alias("term"))
+    rows = rows.select(key, *kept, *plain, "term", F.array_contains("both", F.col("term")).alias("both"))
     weight = F.when(F.col("term").isNotNull(), F.log1p(F.lit(float(entries)) / F.coalesce("n", F.lit(max(1.0, entries / FREQUENT))))).otherwise(0.0)
     rows = rows.join(F.broadcast(frequent), "term", "left").withColumn("weight", weight)
     shared, apart = F.when(F.col("both"), F.col("weight")).otherwise(0.0), F.when(F.col("both"), 0.0).otherwise(F.col("weight"))
@@ -126,10 +135,18 @@ def pair_features(pairs: DataFrame, key: str, frequent: DataFrame, entries: int)
     return found.select(key, *kept, *plain, _ratio(F.col("s"), F.col("w")).alias("shared_weight"), "rarest_apart", "rarest_shared")
 
 
-def _with_products(features: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The features and all products of two of them, so that a linear model can weigh one by another."""
-    products = {f"{a}_x_{b}": F.col(a) * F.col(b) for i, a in enumerate(PAIR_FEATURES) for b in PAIR_FEATURES[i:] if (a, b) != ("equal", "equal")}
-    return features.withColumns(products), [*PAIR_FEATURES, *products]
+#: All products of two features, so that a linear model can weigh one by another. ``equal`` is 0 or 1, its own square.
+_PRODUCTS = [(a, b) for i, a in enumerate(PAIR_FEATURES) for b in PAIR_FEATURES[i:] if (a, b) != ("equal", "equal")]
+
+
+def _with_products(x: np.ndarray) -> np.ndarray:
+    left, right = ([PAIR_FEATURES.index(pair[side]) for pair in _PRODUCTS] for side in (0, 1))
+    return np.hstack([x, x[:, left] * x[:, right]])
+
+
+def _probability(features: DataFrame, weights: np.ndarray) -> DataFrame:
+    products = {f"{a}_x_{b}": F.col(a) * F.col(b) for a, b in _PRODUCTS}
+    return linear.predict_logistic(features.withColumns(products), [*PAIR_FEATURES, *products], weights)
 
 
 def pair_duplicate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout: float = 0.25) -> DataFrame:
@@ -149,10 +166,14 @@ def pair_duplicate_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     entries = terms.agg(F.sum(F.size("terms"))).first()[0] or 0
     frequent = cut_lineage(frequent_terms(terms))
 
-    known, columns = _with_products(pair_features(labelled, "id", frequent, entries))
-    known = cut_lineage(known.withColumn("held_out", hash_uniform(29, "id") < holdout))
+    known = cut_lineage(pair_features(labelled, "id", frequent, entries).withColumn("held_out", hash_uniform(29, "id") < holdout))
     fitting, held = known.filter("not held_out"), known.filter("held_out")
-    scored = linear.predict_logistic(held, columns, linear.fit_grouped(fitting, [], columns, "is_duplicate")[()])
+    # Both models are fitted in the same passes, and the products are made there.
+    nothing = np.zeros(len(PAIR_FEATURES))
+    weights = linear.fit_views(known, PAIR_FEATURES, "is_duplicate", F.col("held_out").cast("int"), {
+        "measured": linear.View(lambda held: held == 0, nothing, _with_products), "final": linear.View(lambda held: held >= 0, nothing, _with_products),
+    })
+    scored = _probability(held, weights["measured"])
     share = fitting.agg(F.avg("is_duplicate")).first()[0]
     report = scored.agg(
         F.count(F.lit(1)).alias("pairs"), metrics.log_loss("is_duplicate", "probability").alias("log_loss"),
@@ -160,8 +181,7 @@ def pair_duplicate_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     files.write_csv(report, os.path.join(out_dir, "holdout_report"))
 
-    weights = linear.fit_grouped(known, [], columns, "is_duplicate")[()]
-    asked, _ = _with_products(pair_features(tests, "test_id", frequent, entries))
-    result = linear.predict_logistic(asked, columns, weights).select("test_id", clip_probability("probability", 1e-9).alias("is_duplicate"))
+    asked = _probability(pair_features(tests, "test_id", frequent, entries), weights["final"])
+    result = cut_lineage(asked.select("test_id", clip_probability("probability", 1e-9).alias("is_duplicate")))
     files.write_submission(result, os.path.join(out_dir, "submission"), "test_id", "is_duplicate")
     return result

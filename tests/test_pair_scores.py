@@ -45,3 +45,10 @@ def test_scores_are_written_and_beat_the_base_rate(spark, data_root, tmp_path, t
     assert written.columns == ["test_id", "is_duplicate"] and written.count() == result.count()
     same = result.join(tests.distinct(), "test_id").groupBy("question1", "question2").agg((F.max("is_duplicate") - F.min("is_duplicate")).alias("gap"))
     assert same.filter("gap > 0").count() == 0
+
+
+def test_texts_are_split_once_for_all_features(spark):
+    pairs = spark.createDataFrame([(i, *pair) for i, pair in enumerate(PAIRS)], "id long, question1 string, question2 string").repartition(1)
+    frequent = spark.createDataFrame([("is", 9)], "term string, n long")
+    plan = pair_features(pairs, "id", frequent, 100)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 2
